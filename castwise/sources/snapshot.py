@@ -29,11 +29,11 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
 def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write every table, then the manifest; return the manifest (table_name, row_count)."""
     written = {name: write_table(df, folder, name) for name, df in tables.items()}
-    counts = None
+    counts = spark.createDataFrame([], "table_name string, row_count bigint")
     for name, df in written.items():
         one = df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count")
-        counts = one if counts is None else counts.unionByName(one)
+        counts = counts.unionByName(one)
     path = f"{folder.rstrip('/')}/{MANIFEST}"
     counts.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
