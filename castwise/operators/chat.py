@@ -50,9 +50,14 @@ def decide(follow_since: Column, sub_since: Column, actor_known: Column) -> Colu
     return F.when((first == "ok") & bad_row, "invalid").otherwise(first)
 
 
-def number_allowed(decided: DataFrame, chat_message: DataFrame) -> DataFrame:
-    """Give allowed attempts message ids above the largest stored id, in seq order."""
-    base = F.broadcast(chat_message.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base")))
+def id_base(chat_message: DataFrame) -> DataFrame:
+    """One row, column _base: the largest stored message id (0 if none)."""
+    return chat_message.agg(F.coalesce(F.max("id"), F.lit(0).cast("long")).alias("_base"))
+
+
+def number_allowed(decided: DataFrame, base: DataFrame) -> DataFrame:
+    """Give allowed attempts message ids above ``base`` (one row, column _base), in seq order."""
+    base = F.broadcast(base)
     allowed = dense_ids(decided.where(F.col("allowed")).crossJoin(base), "seq", F.col("_base"),
                         "message_id").drop("_base")
     refused = decided.where(~F.col("allowed")).withColumn("message_id", F.lit(None).cast("long"))
@@ -60,11 +65,13 @@ def number_allowed(decided: DataFrame, chat_message: DataFrame) -> DataFrame:
 
 
 def post_message(attempts: DataFrame, media: DataFrame, follow_user: DataFrame,
-                 subscribe: DataFrame, app_user: DataFrame, chat_message: DataFrame) -> DataFrame:
+                 subscribe: DataFrame, app_user: DataFrame, chat_message: DataFrame,
+                 base: DataFrame | None = None) -> DataFrame:
     """Decide every attempt against the snapshot.
 
     Returns seq, actor_id, media_id, allowed, reason, message_id, plus ts and text for
-    building the appended messages.
+    building the appended messages. Message ids continue from ``base`` (one row, column
+    _base) when given, else from the largest stored id.
     """
     m = media.select(F.col("id").alias("m_id"), "end", "chat_mode", "chat_mode_age",
                      F.col("streamer_id").alias("m_streamer"))
@@ -77,7 +84,7 @@ def post_message(attempts: DataFrame, media: DataFrame, follow_user: DataFrame,
     reason = decide(F.col("f_since"), F.col("s_since"), F.col("_actor_known"))
     decided = a.select("seq", "actor_id", "media_id", "ts", "text", reason.alias("reason")) \
         .withColumn("allowed", F.col("reason") == "ok")
-    return number_allowed(decided, chat_message).select(
+    return number_allowed(decided, base if base is not None else id_base(chat_message)).select(
         "seq", "actor_id", "media_id", "allowed", "reason", "message_id", "ts", "text")
 
 

@@ -19,8 +19,13 @@ def existing_edges(follow_user: DataFrame) -> DataFrame:
             .withColumn("_initial", F.lit(True)))
 
 
-def applied_follow_changes(action_log: DataFrame, app_user: DataFrame, follow_user: DataFrame) -> DataFrame:
-    """Follow/unfollow commands that apply: seq, ts, follower_id, streamer_id, is_follow, initial."""
+def applied_follow_changes(action_log: DataFrame, app_user: DataFrame, follow_user: DataFrame,
+                           edges: DataFrame | None = None) -> DataFrame:
+    """Follow/unfollow commands that apply: seq, ts, follower_id, streamer_id, is_follow, initial.
+
+    ``initial`` tells whether the edge exists before the first command; ``edges``
+    (follower_id, streamer_id, _initial) overrides the edges derived from ``follow_user``.
+    """
     c = commands(action_log, "follow", "unfollow").select(
         "seq", "ts", F.col("actor_id").alias("follower_id"),
         F.col("target_user_id").alias("streamer_id"), (F.col("kind") == "follow").alias("is_follow"))
@@ -29,7 +34,8 @@ def applied_follow_changes(action_log: DataFrame, app_user: DataFrame, follow_us
     c = with_flag(c, "follower_id", users, "_f_ok")
     c = with_flag(c, "streamer_id", users, "_s_ok")
     c = c.where(F.col("_f_ok") & F.col("_s_ok")).drop("_f_ok", "_s_ok")
-    return (c.join(existing_edges(follow_user), ["follower_id", "streamer_id"], "left")
+    edges = edges if edges is not None else existing_edges(follow_user)
+    return (c.join(edges, ["follower_id", "streamer_id"], "left")
             .withColumn("initial", F.coalesce("_initial", F.lit(False))).drop("_initial"))
 
 

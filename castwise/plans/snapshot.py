@@ -18,3 +18,8 @@ def load_snapshot(spark: SparkSession, folder: str, target: str | None = None) -
     """
     tables = load_tables(spark, folder, list(TABLES))
     return write_snapshot(spark, tables, target or new_run_dir(spark, "load_snapshot"))
+
+
+# Reference SQL (DuckDB dialect): rows per table as read.
+LOAD_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLES)
