@@ -79,3 +79,9 @@ SELECT k.counter, count(r.id) AS drifting, CAST(coalesce(sum(abs(r.stored - r.ac
 FROM (VALUES ('viewers'), ('followers')) k(counter) LEFT JOIN ({RECONCILE_COUNTERS_SQL}) r ON r.counter = k.counter
 GROUP BY k.counter
 """
+
+# Counters after all watch, follow and unfollow commands: the batch jobs' after-values.
+STREAM_COUNTERS_SQL = (
+    "SELECT 'viewers' AS counter, media_id AS id, viewers_after AS value FROM ("
+    + watching.UPDATE_WATCHING_COUNTER_SQL + ") UNION ALL "
+    "SELECT 'followers', streamer_id, followers_after FROM (" + follows.UPDATE_FOLLOWERS_COUNTER_SQL + ")")

@@ -166,3 +166,11 @@ SELECT c.media_id, date_trunc('second', c.ts) AS "end", c.publish AS published,
 FROM c JOIN media m ON m.id = c.media_id
 WHERE NOT EXISTS (SELECT 1 FROM c c2 WHERE c2.media_id = c.media_id AND c2.seq > c.seq)
 """
+
+# Viewers per category after the watch commands: category sums over media whose viewers
+# are replaced by their after-values.
+STREAM_CATEGORY_VIEWERS_SQL = (
+    "WITH u AS (" + UPDATE_WATCHING_COUNTER_SQL + """)
+SELECT c.id, c.name, CAST(SUM(coalesce(u.viewers_after, m.viewers)) AS BIGINT) AS views
+FROM category c JOIN media m ON m.category_id = c.id LEFT JOIN u ON u.media_id = m.id
+GROUP BY c.id, c.name""")
