@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castwise.functions import dense_ids, fold, trunc_seconds
+from castwise.functions import carry_forward, dense_ids, fold, trunc_seconds
 from castwise.operators.actions import commands, known_ids, with_flag
 
 MAX_PARAM_CHARS = 128
@@ -91,6 +91,58 @@ def post_message(attempts: DataFrame, media: DataFrame, follow_user: DataFrame,
 DECISION_COLUMNS = ["seq", "actor_id", "media_id", "allowed", "reason", "message_id"]
 
 
+def post_message_in_order(attempts: DataFrame, ends: DataFrame, follow_changes: DataFrame,
+                          media: DataFrame, follow_user: DataFrame, subscribe: DataFrame,
+                          app_user: DataFrame, chat_message: DataFrame) -> DataFrame:
+    """Decide attempts in log order: each sees the ends and follow changes of lower seq.
+
+    ``ends`` are the applicable end commands (seq, media_id, end) and ``follow_changes``
+    the effective follow changes (seq, follower_id, streamer_id, is_follow, ts). An
+    attempt's media state is the last end before it (else the stored one); its follow is
+    the last effective change of its pair before it: a follow inserted the edge at that
+    second, an unfollow removed it; without one, the stored edge counts. Both lookups are
+    skew-safe carry-forwards over one timeline per key, so the hot broadcast's attempts
+    are spread over many tasks.
+    """
+    m = media.select(F.col("id").alias("m_id"), F.col("end").alias("_stored_end"), "chat_mode",
+                     "chat_mode_age", F.col("streamer_id").alias("m_streamer"))
+    a = attempts.join(m, attempts["media_id"] == m["m_id"], "left").withColumn("_attempt", F.lit(True))
+
+    # Media state as of each attempt.
+    asks = a.select("seq", "media_id", F.lit(None).cast("struct<end:timestamp_ntz>").alias("_v"),
+                    F.lit(True).alias("_attempt"))
+    marks = ends.select("seq", "media_id", F.struct("end").alias("_v"), F.lit(False).alias("_attempt"))
+    media_asof = (carry_forward(asks.unionByName(marks), ["media_id"], "seq", "_v", "_end_asof")
+                  .where("_attempt").select(F.col("seq").alias("_s1"), "_end_asof"))
+
+    # Follow edge as of each attempt.
+    fasks = a.select("seq", F.col("actor_id").alias("follower_id"), F.col("m_streamer").alias("streamer_id"),
+                     F.lit(None).cast("struct<since:timestamp_ntz>").alias("_v"), F.lit(True).alias("_attempt"))
+    fmarks = follow_changes.select(
+        "seq", "follower_id", "streamer_id",
+        F.struct(F.when(F.col("is_follow"), trunc_seconds("ts")).alias("since")).alias("_v"),
+        F.lit(False).alias("_attempt"))
+    follow_asof = (carry_forward(fasks.unionByName(fmarks), ["follower_id", "streamer_id"], "seq", "_v",
+                                 "_follow_asof")
+                   .where("_attempt").select(F.col("seq").alias("_s2"), "_follow_asof"))
+
+    fs = earliest_since(follow_user, "f_since0")
+    ss = earliest_since(subscribe, "s_since")
+    a = (a.join(media_asof, a["seq"] == media_asof["_s1"], "left")
+         .join(follow_asof, a["seq"] == follow_asof["_s2"], "left")
+         .join(fs, (F.col("actor_id") == F.col("f_since0_f")) & (F.col("m_streamer") == F.col("f_since0_s")), "left")
+         .join(ss, (F.col("actor_id") == F.col("s_since_f")) & (F.col("m_streamer") == F.col("s_since_s")), "left"))
+    a = a.withColumn("end", F.when(F.col("_end_asof").isNotNull(), F.col("_end_asof.end"))
+                     .otherwise(F.col("_stored_end")))
+    f_since = F.when(F.col("_follow_asof").isNotNull(), F.col("_follow_asof.since")).otherwise(F.col("f_since0"))
+    a = with_flag(a, "actor_id", known_ids(app_user), "_actor_known")
+    reason = decide(f_since, F.col("s_since"), F.col("_actor_known"))
+    decided = a.select("seq", "actor_id", "media_id", "ts", "text", reason.alias("reason")) \
+        .withColumn("allowed", F.col("reason") == "ok")
+    return number_allowed(decided, id_base(chat_message)).select(
+        "seq", "actor_id", "media_id", "allowed", "reason", "message_id", "ts", "text")
+
+
 def new_messages(decisions: DataFrame) -> DataFrame:
     """chat_message rows for the allowed attempts."""
     return decisions.where(F.col("allowed")).select(
@@ -143,13 +195,7 @@ def approx_chat_senders(chat_message: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB dialect): each attempt decided by correlated lookups.
 
-POST_MESSAGE_SQL = """
-WITH a AS (SELECT DISTINCT seq, ts, actor_id, media_id, text FROM action_log WHERE kind = 'chat'),
-d0 AS (
-  SELECT a.*, m.id AS m_id, m."end", m.chat_mode, m.chat_mode_age,
-    (SELECT min(begin) FROM follow_user f WHERE f.follower_id = a.actor_id AND f.streamer_id = m.streamer_id) AS fs,
-    (SELECT min(begin) FROM subscribe s WHERE s.follower_id = a.actor_id AND s.streamer_id = m.streamer_id) AS ss
-  FROM a LEFT JOIN media m ON m.id = a.media_id),
+_DECISION_TAIL_SQL = """
 d1 AS (
   SELECT *, CASE
     WHEN ts IS NULL OR length(text) > 128 THEN 'invalid'
@@ -175,6 +221,40 @@ SELECT seq, actor_id, media_id, reason = 'ok' AS allowed, reason,
 FROM d
 """
 
+POST_MESSAGE_SQL = """
+WITH a AS (SELECT DISTINCT seq, ts, actor_id, media_id, text FROM action_log WHERE kind = 'chat'),
+d0 AS (
+  SELECT a.*, m.id AS m_id, m."end", m.chat_mode, m.chat_mode_age,
+    (SELECT min(begin) FROM follow_user f WHERE f.follower_id = a.actor_id AND f.streamer_id = m.streamer_id) AS fs,
+    (SELECT min(begin) FROM subscribe s WHERE s.follower_id = a.actor_id AND s.streamer_id = m.streamer_id) AS ss
+  FROM a LEFT JOIN media m ON m.id = a.media_id),
+""" + _DECISION_TAIL_SQL
+
+# In log order: the last end and the last effective follow change before each attempt.
+POST_MESSAGE_IN_ORDER_SQL = """
+WITH a AS (SELECT DISTINCT seq, ts, actor_id, media_id, text FROM action_log WHERE kind = 'chat'),
+ends AS (SELECT DISTINCT seq, media_id, date_trunc('second', ts) AS e FROM action_log
+         WHERE kind = 'end_live' AND ts IS NOT NULL AND publish IS NOT NULL AND media_id IN (SELECT id FROM media)),
+fc AS (SELECT DISTINCT seq, ts, kind, actor_id AS f, target_user_id AS s FROM action_log
+       WHERE kind IN ('follow', 'unfollow')),
+fa AS (SELECT fc.*, EXISTS (SELECT 1 FROM follow_user x WHERE x.follower_id = fc.f AND x.streamer_id = fc.s) AS initial
+       FROM fc WHERE s IS NOT NULL AND NOT (kind = 'follow' AND ts IS NULL)
+         AND f IN (SELECT id FROM app_user) AND s IN (SELECT id FROM app_user)),
+fo AS (SELECT fa.*, coalesce(lag(kind = 'follow') OVER (PARTITION BY f, s ORDER BY seq), initial) AS before FROM fa),
+fe AS (SELECT * FROM fo WHERE before <> (kind = 'follow')),
+d0 AS (
+  SELECT a.*, m.id AS m_id, m.chat_mode, m.chat_mode_age,
+    coalesce((SELECT x.e FROM ends x WHERE x.media_id = a.media_id AND x.seq < a.seq
+              ORDER BY x.seq DESC LIMIT 1), m."end") AS "end",
+    CASE WHEN EXISTS (SELECT 1 FROM fe WHERE fe.f = a.actor_id AND fe.s = m.streamer_id AND fe.seq < a.seq)
+         THEN (SELECT CASE WHEN fe.kind = 'follow' THEN date_trunc('second', fe.ts) END FROM fe
+               WHERE fe.f = a.actor_id AND fe.s = m.streamer_id AND fe.seq < a.seq ORDER BY fe.seq DESC LIMIT 1)
+         ELSE (SELECT min(begin) FROM follow_user f WHERE f.follower_id = a.actor_id AND f.streamer_id = m.streamer_id)
+    END AS fs,
+    (SELECT min(begin) FROM subscribe s WHERE s.follower_id = a.actor_id AND s.streamer_id = m.streamer_id) AS ss
+  FROM a LEFT JOIN media m ON m.id = a.media_id),
+""" + _DECISION_TAIL_SQL
+
 CHAT_DECISION_SUMMARY_SQL = f"""
 SELECT media_id, reason, count(seq) AS attempts, count(DISTINCT actor_id) AS senders
 FROM ({POST_MESSAGE_SQL}) GROUP BY media_id, reason

@@ -85,13 +85,18 @@ def apply_watching(app_user: DataFrame, media: DataFrame, applied: DataFrame,
     return users, new_media
 
 
-def end_commands(action_log: DataFrame, media: DataFrame) -> DataFrame:
-    """Per media: its last applicable end command (media_id, end, published)."""
+def valid_end_commands(action_log: DataFrame, media: DataFrame) -> DataFrame:
+    """End commands that apply: seq, media_id, end (ts to the second), published."""
     cmds = (commands(action_log, "end_live")
             .where(F.col("ts").isNotNull() & F.col("publish").isNotNull()))
     cmds = cmds.join(media.select(F.col("id").alias("media_id")), "media_id")
-    last = latest_per_key(cmds, ["media_id"], "seq", ["ts", "publish"])
-    return last.select("media_id", trunc_seconds("ts").alias("end"), F.col("publish").alias("published"))
+    return cmds.select("seq", "media_id", trunc_seconds("ts").alias("end"),
+                       F.col("publish").alias("published"))
+
+
+def end_commands(action_log: DataFrame, media: DataFrame) -> DataFrame:
+    """Per media: its last applicable end command (media_id, end, published)."""
+    return latest_per_key(valid_end_commands(action_log, media), ["media_id"], "seq", ["end", "published"])
 
 
 def watchers_per_media(app_user: DataFrame) -> DataFrame:

@@ -48,6 +48,19 @@ def post_message(spark: SparkSession, folder: str) -> DataFrame:
     return decided.select(*chat.DECISION_COLUMNS)
 
 
+def post_message_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Decide chat attempts in log order and write chat_message with the allowed ones appended."""
+    log, media, fu, sub, users, msgs = _t(
+        spark, folder, "action_log", "media", "follow_user", "subscribe", "app_user", "chat_message")
+    ends = watching.valid_end_commands(log, media)
+    changes = follows.effective_follow_changes(follows.applied_follow_changes(log, users, fu))
+    decisions = chat.post_message_in_order(chat.chat_attempts(log), ends, changes, media, fu, sub, users, msgs)
+    run = new_run_dir(spark, "post_message_in_order")
+    decided = write_table(decisions, run, "decisions")
+    write_snapshot(spark, {"chat_message": msgs.unionByName(chat.new_messages(decided))}, run)
+    return decided.select(*chat.DECISION_COLUMNS)
+
+
 def chat_decision_summary(spark: SparkSession, folder: str) -> DataFrame:
     decisions, _ = _decisions(spark, folder)
     return chat.chat_decision_summary(decisions)

@@ -8,6 +8,7 @@ CASES = [
     ("dedupe_actions", actions.DEDUPE_ACTIONS_SQL),
     ("quarantine_actions", actions.QUARANTINE_ACTIONS_SQL),
     ("post_message", chat.POST_MESSAGE_SQL),
+    ("post_message_in_order", chat.POST_MESSAGE_IN_ORDER_SQL),
     ("chat_decision_summary", chat.CHAT_DECISION_SUMMARY_SQL),
     ("chat_messages_per_media", chat.CHAT_MESSAGES_PER_MEDIA_SQL),
     ("assign_ids", chat.ASSIGN_IDS_SQL),
