@@ -93,7 +93,8 @@ DECISION_COLUMNS = ["seq", "actor_id", "media_id", "allowed", "reason", "message
 
 def post_message_in_order(attempts: DataFrame, ends: DataFrame, follow_changes: DataFrame,
                           media: DataFrame, follow_user: DataFrame, subscribe: DataFrame,
-                          app_user: DataFrame, chat_message: DataFrame) -> DataFrame:
+                          app_user: DataFrame, chat_message: DataFrame,
+                          deletions: DataFrame | None = None) -> DataFrame:
     """Decide attempts in log order: each sees the ends and follow changes of lower seq.
 
     ``ends`` are the applicable end commands (seq, media_id, end) and ``follow_changes``
@@ -103,6 +104,9 @@ def post_message_in_order(attempts: DataFrame, ends: DataFrame, follow_changes:
     second, an unfollow removed it; without one, the stored edge counts. Both lookups are
     skew-safe carry-forwards over one timeline per key, so the hot broadcast's attempts
     are spread over many tasks.
+
+    ``deletions`` (user_id, deleted_at) are accounts deleted by earlier commands: after its
+    deletion an account is no user, and its broadcasts no longer exist.
     """
     m = media.select(F.col("id").alias("m_id"), F.col("end").alias("_stored_end"), "chat_mode",
                      "chat_mode_age", F.col("streamer_id").alias("m_streamer"))
@@ -136,6 +140,15 @@ def post_message_in_order(attempts: DataFrame, ends: DataFrame, follow_changes:
                      .otherwise(F.col("_stored_end")))
     f_since = F.when(F.col("_follow_asof").isNotNull(), F.col("_follow_asof.since")).otherwise(F.col("f_since0"))
     a = with_flag(a, "actor_id", known_ids(app_user), "_actor_known")
+    if deletions is not None:
+        gone = deletions.select(F.col("user_id").alias("_du"), F.col("deleted_at").alias("_dat"))
+        a = (a.join(gone, a["actor_id"] == gone["_du"], "left")
+             .withColumn("_actor_known", F.col("_actor_known") & ~F.coalesce(F.col("_dat") < F.col("seq"), F.lit(False)))
+             .drop("_du", "_dat"))
+        a = (a.join(gone, a["m_streamer"] == gone["_du"], "left")
+             .withColumn("m_id", F.when(F.coalesce(F.col("_dat") < F.col("seq"), F.lit(False)), F.lit(None))
+                         .otherwise(F.col("m_id")))
+             .drop("_du", "_dat"))
     reason = decide(f_since, F.col("s_since"), F.col("_actor_known"))
     decided = a.select("seq", "actor_id", "media_id", "ts", "text", reason.alias("reason")) \
         .withColumn("allowed", F.col("reason") == "ok")

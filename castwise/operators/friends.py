@@ -27,22 +27,33 @@ def existing_pairs(friend: DataFrame) -> DataFrame:
     return friend.select(*_pair("sender_id", "receiver_id")).distinct().withColumn("_exists", F.lit(True))
 
 
-def send_friend_request(requests: DataFrame, friend: DataFrame, app_user: DataFrame) -> DataFrame:
+def send_friend_request(requests: DataFrame, friend: DataFrame, app_user: DataFrame,
+                        deletions: DataFrame | None = None) -> DataFrame:
     """Decide requests in seq order: 'exists', 'invalid' or 'ok' (which creates the pair).
 
     Only the first valid request of a new pair creates it; later ones find it existing. So
     the order-dependent rule reduces to one aggregate per pair, the smallest valid seq.
+    ``deletions`` (user_id, deleted_at) are accounts deleted by earlier commands: their
+    pairs are gone and they are no users from then on.
     """
     users = known_ids(app_user)
     r = requests.select("seq", "sender_id", "receiver_id", *_pair("sender_id", "receiver_id"))
     r = with_flag(r, "sender_id", users, "_s_ok")
     r = with_flag(r, "receiver_id", users, "_r_ok")
-    r = r.withColumn("_valid", F.col("receiver_id").isNotNull() & F.col("_s_ok") & F.col("_r_ok"))
+    r = r.withColumn("_gone", F.lit(False))
+    if deletions is not None:
+        for side in ("sender_id", "receiver_id"):
+            d = deletions.select(F.col("user_id").alias("_du"), F.col("deleted_at").alias("_dat"))
+            r = (r.join(d, r[side] == d["_du"], "left")
+                 .withColumn("_gone", F.col("_gone") | F.coalesce(F.col("_dat") < F.col("seq"), F.lit(False)))
+                 .drop("_du", "_dat"))
+    r = r.withColumn("_valid", F.col("receiver_id").isNotNull() & F.col("_s_ok") & F.col("_r_ok")
+                     & ~F.col("_gone"))
     first_valid = (r.where(F.col("_valid")).groupBy("lo", "hi")
                    .agg(F.min("seq").alias("_first")))
     r = (r.join(existing_pairs(friend), ["lo", "hi"], "left")
          .join(first_valid, ["lo", "hi"], "left"))
-    reason = (F.when(F.col("_exists") | (F.col("_first") < F.col("seq")), "exists")
+    reason = (F.when((F.col("_exists") | (F.col("_first") < F.col("seq"))) & ~F.col("_gone"), "exists")
               .when(~F.col("_valid"), "invalid").otherwise("ok"))
     r = r.withColumn("_exists", F.coalesce("_exists", F.lit(False)))
     return r.select("seq", "sender_id", "receiver_id", (reason == "ok").alias("created"),
