@@ -11,8 +11,13 @@ from castwise.schema import ACTION_KINDS
 
 
 def dedupe_actions(action_log: DataFrame) -> DataFrame:
-    """One row per seq. Rows sharing a seq are identical redelivered copies."""
-    return action_log.dropDuplicates(["seq"])
+    """One row per seq. Rows sharing a seq are identical redelivered copies.
+
+    Because copies are identical, whole-row ``distinct`` keeps exactly one per seq; it plans
+    as a hash aggregate with map-side combining, where deduplicating by seq alone would
+    sort the whole log to pick a row per key.
+    """
+    return action_log.distinct()
 
 
 def commands(action_log: DataFrame, *kinds: str) -> DataFrame:

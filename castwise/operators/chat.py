@@ -66,12 +66,14 @@ def number_allowed(decided: DataFrame, base: DataFrame) -> DataFrame:
 
 def post_message(attempts: DataFrame, media: DataFrame, follow_user: DataFrame,
                  subscribe: DataFrame, app_user: DataFrame, chat_message: DataFrame,
-                 base: DataFrame | None = None) -> DataFrame:
+                 base: DataFrame | None = None, stage=None, unnumbered: bool = False) -> DataFrame:
     """Decide every attempt against the snapshot.
 
     Returns seq, actor_id, media_id, allowed, reason, message_id, plus ts and text for
     building the appended messages. Message ids continue from ``base`` (one row, column
-    _base) when given, else from the largest stored id.
+    _base) when given, else from the largest stored id. ``stage(df, name)``, when given,
+    stores the decisions before numbering, which reads them more than once. With
+    ``unnumbered`` the decisions are returned before numbering (no message_id).
     """
     m = media.select(F.col("id").alias("m_id"), "end", "chat_mode", "chat_mode_age",
                      F.col("streamer_id").alias("m_streamer"))
@@ -84,6 +86,10 @@ def post_message(attempts: DataFrame, media: DataFrame, follow_user: DataFrame,
     reason = decide(F.col("f_since"), F.col("s_since"), F.col("_actor_known"))
     decided = a.select("seq", "actor_id", "media_id", "ts", "text", reason.alias("reason")) \
         .withColumn("allowed", F.col("reason") == "ok")
+    if unnumbered:
+        return decided
+    if stage is not None:
+        decided = stage(decided, "unnumbered")
     return number_allowed(decided, base if base is not None else id_base(chat_message)).select(
         "seq", "actor_id", "media_id", "allowed", "reason", "message_id", "ts", "text")
 
@@ -94,7 +100,7 @@ DECISION_COLUMNS = ["seq", "actor_id", "media_id", "allowed", "reason", "message
 def post_message_in_order(attempts: DataFrame, ends: DataFrame, follow_changes: DataFrame,
                           media: DataFrame, follow_user: DataFrame, subscribe: DataFrame,
                           app_user: DataFrame, chat_message: DataFrame,
-                          deletions: DataFrame | None = None) -> DataFrame:
+                          deletions: DataFrame | None = None, stage=None) -> DataFrame:
     """Decide attempts in log order: each sees the ends and follow changes of lower seq.
 
     ``ends`` are the applicable end commands (seq, media_id, end) and ``follow_changes``
@@ -152,6 +158,8 @@ def post_message_in_order(attempts: DataFrame, ends: DataFrame, follow_changes:
     reason = decide(f_since, F.col("s_since"), F.col("_actor_known"))
     decided = a.select("seq", "actor_id", "media_id", "ts", "text", reason.alias("reason")) \
         .withColumn("allowed", F.col("reason") == "ok")
+    if stage is not None:
+        decided = stage(decided, "unnumbered")
     return number_allowed(decided, id_base(chat_message)).select(
         "seq", "actor_id", "media_id", "allowed", "reason", "message_id", "ts", "text")
 

@@ -52,12 +52,14 @@ def _report(df: DataFrame, table: str, action: str = "deleted", column: str | No
                      F.lit(action).alias("action"), F.lit(column).cast("string").alias("column_name"))
 
 
-def cascade_delete(tables: dict[str, DataFrame], table: str, keys: DataFrame) -> DeleteResult:
+def cascade_delete(tables: dict[str, DataFrame], table: str, keys: DataFrame, stage=None) -> DeleteResult:
     """Delete the rows of ``table`` whose key is in ``keys`` (one column ``key``).
 
     Keys are ids, or tag names compared after lower-casing. Tables absent from ``tables``
-    are taken as having nothing to delete.
+    are taken as having nothing to delete. ``stage(df, name)``, when given, stores the sets
+    of removed keys once; every table's delete reads them.
     """
+    keep = stage or (lambda df, name: df)
     if table not in DELETABLE:
         raise ValueError(f"cannot delete from {table}")
     t = tables
@@ -74,12 +76,13 @@ def cascade_delete(tables: dict[str, DataFrame], table: str, keys: DataFrame) ->
         col = fold("name") if name == "tag" else F.col("id")
         return _ids(_in(t[name], col, root).select(col.alias("_x")), "_x")
 
-    users, cats, teams, tags = gone("app_user"), gone("category"), gone("team"), gone("tag")
+    users, cats, teams, tags = (keep(gone(n), f"removed_{n}") if n == table else gone(n)
+                                for n in ("app_user", "category", "team", "tag"))
     media = t["media"]
-    doomed_media = _ids(reduce(lambda a, b: a.unionByName(b), [
+    doomed_media = keep(_ids(reduce(lambda a, b: a.unionByName(b), [
         _in(media, "id", root).select("id") if table == "media" else media.select("id").limit(0),
         _in(media, "streamer_id", users).select("id"),
-        _in(media, "category_id", cats).select("id")]))
+        _in(media, "category_id", cats).select("id")])), "removed_media")
 
     removed: dict[str, DataFrame] = {
         "app_user": _in(t["app_user"], "id", users),

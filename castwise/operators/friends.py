@@ -27,14 +27,14 @@ def existing_pairs(friend: DataFrame) -> DataFrame:
     return friend.select(*_pair("sender_id", "receiver_id")).distinct().withColumn("_exists", F.lit(True))
 
 
-def send_friend_request(requests: DataFrame, friend: DataFrame, app_user: DataFrame,
-                        deletions: DataFrame | None = None) -> DataFrame:
-    """Decide requests in seq order: 'exists', 'invalid' or 'ok' (which creates the pair).
-
-    Only the first valid request of a new pair creates it; later ones find it existing. So
-    the order-dependent rule reduces to one aggregate per pair, the smallest valid seq.
-    ``deletions`` (user_id, deleted_at) are accounts deleted by earlier commands: their
-    pairs are gone and they are no users from then on.
+def check_requests(requests: DataFrame, friend: DataFrame, app_user: DataFrame,
+                   deletions: DataFrame | None = None) -> DataFrame:
+    """Per request, the facts that do not depend on order.
+
+    seq, sender_id, receiver_id, lo, hi (the unordered pair), _valid (receiver given, both
+    sides users and not deleted before it) and _exists (the pair is stored in ``friend``
+    and no side was deleted before it), _alive (no side was deleted before it).
+    ``deletions`` are (user_id, deleted_at).
     """
     users = known_ids(app_user)
     r = requests.select("seq", "sender_id", "receiver_id", *_pair("sender_id", "receiver_id"))
@@ -47,19 +47,45 @@ def send_friend_request(requests: DataFrame, friend: DataFrame, app_user: DataFr
             r = (r.join(d, r[side] == d["_du"], "left")
                  .withColumn("_gone", F.col("_gone") | F.coalesce(F.col("_dat") < F.col("seq"), F.lit(False)))
                  .drop("_du", "_dat"))
-    r = r.withColumn("_valid", F.col("receiver_id").isNotNull() & F.col("_s_ok") & F.col("_r_ok")
-                     & ~F.col("_gone"))
-    first_valid = (r.where(F.col("_valid")).groupBy("lo", "hi")
-                   .agg(F.min("seq").alias("_first")))
-    r = (r.join(existing_pairs(friend), ["lo", "hi"], "left")
-         .join(first_valid, ["lo", "hi"], "left"))
-    reason = (F.when((F.col("_exists") | (F.col("_first") < F.col("seq"))) & ~F.col("_gone"), "exists")
+    r = r.join(existing_pairs(friend), ["lo", "hi"], "left")
+    return r.select("seq", "sender_id", "receiver_id", "lo", "hi",
+                    (F.col("receiver_id").isNotNull() & F.col("_s_ok") & F.col("_r_ok") & ~F.col("_gone"))
+                    .alias("_valid"),
+                    (F.coalesce("_exists", F.lit(False)) & ~F.col("_gone")).alias("_exists"),
+                    (~F.col("_gone")).alias("_alive"))
+
+
+def first_valid(checked: DataFrame) -> DataFrame:
+    """Per pair: the smallest seq of a valid request (lo, hi, _first)."""
+    return checked.where(F.col("_valid")).groupBy("lo", "hi").agg(F.min("seq").alias("_first"))
+
+
+def decide_requests(checked: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Reasons in seq order: only the first valid request of a new pair creates it."""
+    r = checked.join(firsts, ["lo", "hi"], "left")
+    earlier = (F.col("_first") < F.col("seq")) & F.col("_alive")
+    reason = (F.when(F.col("_exists") | earlier, "exists")
               .when(~F.col("_valid"), "invalid").otherwise("ok"))
-    r = r.withColumn("_exists", F.coalesce("_exists", F.lit(False)))
     return r.select("seq", "sender_id", "receiver_id", (reason == "ok").alias("created"),
                     reason.alias("reason"))
 
 
+def send_friend_request(requests: DataFrame, friend: DataFrame, app_user: DataFrame,
+                        deletions: DataFrame | None = None, stage=None) -> DataFrame:
+    """Decide requests in seq order: 'exists', 'invalid' or 'ok' (which creates the pair).
+
+    Only the first valid request of a new pair creates it; later ones find it existing. So
+    the order-dependent rule reduces to one aggregate per pair, the smallest valid seq.
+    ``deletions`` (user_id, deleted_at) are accounts deleted by earlier commands: their
+    pairs are gone and they are no users from then on. ``stage(df, name)``, when given,
+    stores the checked requests, which the decision reads twice.
+    """
+    checked = check_requests(requests, friend, app_user, deletions)
+    if stage is not None:
+        checked = stage(checked, "checked_requests")
+    return decide_requests(checked, first_valid(checked))
+
+
 def created_requests(decisions: DataFrame) -> DataFrame:
     """friend rows for created requests: pending."""
     return decisions.where(F.col("created")).select(

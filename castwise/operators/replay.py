@@ -190,9 +190,10 @@ def replay(tables: dict[str, DataFrame], log: DataFrame, stage=None) -> Replay:
 
     # Chat sees ends and follow changes before it; requests see accounts as of their seq.
     chat_dec = keep(chat.post_message_in_order(chat.chat_attempts(log), ends, eff_f, media, fu, sub,
-                                               tables["app_user"], msgs, deletions=dels), "chat_decisions")
+                                               tables["app_user"], msgs, deletions=dels, stage=keep),
+                    "chat_decisions")
     friend_dec = keep(friends.send_friend_request(friends.friend_requests(log), friend, tables["app_user"],
-                                                  deletions=dels), "friend_decisions")
+                                                  deletions=dels, stage=keep), "friend_decisions")
     updated = dict(tables)
     updated.update({
         "app_user": users, "media": new_media, "follow_user": edges,
@@ -200,5 +201,5 @@ def replay(tables: dict[str, DataFrame], log: DataFrame, stage=None) -> Replay:
         "chat_message": msgs.unionByName(chat.new_messages(chat_dec)),
     })
     # Deleted accounts go last, with all they left behind.
-    result = deletes.cascade_delete(updated, "app_user", dels.select(F.col("user_id").alias("key")))
+    result = deletes.cascade_delete(updated, "app_user", dels.select(F.col("user_id").alias("key")), stage=keep)
     return Replay(result.tables, chat_dec, friend_dec)

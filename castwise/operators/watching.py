@@ -41,13 +41,14 @@ def effective_watch_changes(applied: DataFrame) -> DataFrame:
             .select("seq", F.lit("viewers").alias("counter"), "actor_id", "old_id", "new_id"))
 
 
-def deltas(effective: DataFrame) -> DataFrame:
-    """-1 per old_id and +1 per new_id: (id, delta)."""
+def deltas(effective: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """-1 per old_id and +1 per new_id: (counter, *keep, id, delta)."""
     moves = F.explode(F.array(
         F.struct(F.col("old_id").alias("id"), F.lit(-1).alias("delta")),
         F.struct(F.col("new_id").alias("id"), F.lit(1).alias("delta"))))
-    return effective.select("counter", moves.alias("m")).select(
-        "counter", "m.id", "m.delta").where(F.col("id").isNotNull())
+    extra = keep or []
+    return effective.select("counter", *extra, moves.alias("m")).select(
+        "counter", *extra, "m.id", "m.delta").where(F.col("id").isNotNull())
 
 
 def update_watching_counter(effective: DataFrame, media: DataFrame) -> DataFrame:

@@ -33,16 +33,24 @@ def quarantine_actions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(run, "quarantine")).select("seq", "kind", "reason")
 
 
-def _decisions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _stager(run: str):
+    """Store an intermediate table under the run folder and read it back."""
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        return write_table(df, f"{run}/_stages", name)
+    return stage
+
+
+def _decisions(spark: SparkSession, folder: str, run: str | None = None) -> tuple[DataFrame, DataFrame]:
     log, media, fu, sub, users, msgs = _t(
         spark, folder, "action_log", "media", "follow_user", "subscribe", "app_user", "chat_message")
-    return chat.post_message(chat.chat_attempts(log), media, fu, sub, users, msgs), msgs
+    stage = _stager(run or new_run_dir(spark, "chat_decisions"))
+    return chat.post_message(chat.chat_attempts(log), media, fu, sub, users, msgs, stage=stage), msgs
 
 
 def post_message(spark: SparkSession, folder: str) -> DataFrame:
     """Decide all chat attempts and write chat_message with the allowed ones appended."""
-    decisions, msgs = _decisions(spark, folder)
     run = new_run_dir(spark, "post_message")
+    decisions, msgs = _decisions(spark, folder, run)
     decided = write_table(decisions, run, "decisions")
     write_snapshot(spark, {"chat_message": msgs.unionByName(chat.new_messages(decided))}, run)
     return decided.select(*chat.DECISION_COLUMNS)
@@ -54,8 +62,9 @@ def post_message_in_order(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, "action_log", "media", "follow_user", "subscribe", "app_user", "chat_message")
     ends = watching.valid_end_commands(log, media)
     changes = follows.effective_follow_changes(follows.applied_follow_changes(log, users, fu))
-    decisions = chat.post_message_in_order(chat.chat_attempts(log), ends, changes, media, fu, sub, users, msgs)
     run = new_run_dir(spark, "post_message_in_order")
+    decisions = chat.post_message_in_order(chat.chat_attempts(log), ends, changes, media, fu, sub, users, msgs,
+                                           stage=_stager(run))
     decided = write_table(decisions, run, "decisions")
     write_snapshot(spark, {"chat_message": msgs.unionByName(chat.new_messages(decided))}, run)
     return decided.select(*chat.DECISION_COLUMNS)
@@ -82,15 +91,16 @@ def approx_chat_senders(spark: SparkSession, folder: str) -> DataFrame:
     return chat.approx_chat_senders(msgs)
 
 
-def _friend_decisions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _friend_decisions(spark: SparkSession, folder: str, run: str | None = None) -> tuple[DataFrame, DataFrame]:
     log, friend, users = _t(spark, folder, "action_log", "friend", "app_user")
-    return friends.send_friend_request(friends.friend_requests(log), friend, users), friend
+    stage = _stager(run or new_run_dir(spark, "friend_decisions"))
+    return friends.send_friend_request(friends.friend_requests(log), friend, users, stage=stage), friend
 
 
 def send_friend_request(spark: SparkSession, folder: str) -> DataFrame:
     """Decide all friend requests and write friend with the created ones appended."""
-    decisions, friend = _friend_decisions(spark, folder)
     run = new_run_dir(spark, "send_friend_request")
+    decisions, friend = _friend_decisions(spark, folder, run)
     decided = write_table(decisions, run, "decisions")
     write_snapshot(spark, {"friend": friend.unionByName(friends.created_requests(decided))}, run)
     return decided

@@ -13,7 +13,8 @@ from castwise.sources import load_tables, read_table, write_snapshot, write_tabl
 def _apply(spark: SparkSession, tables: dict[str, DataFrame], table: str, keys: DataFrame,
            job: str) -> DataFrame:
     run = new_run_dir(spark, job)
-    result = deletes.cascade_delete(tables, table, keys)
+    result = deletes.cascade_delete(
+        tables, table, keys, stage=lambda df, name: write_table(df, f"{run}/_stages", name))
     report = write_table(result.report, run, "_deletes")
     write_snapshot(spark, result.tables, run)
     return report

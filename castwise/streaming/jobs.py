@@ -60,9 +60,7 @@ def stream_dedupe_actions(spark: SparkSession, folder: str, work: str | None = N
 
 
 COUNTER_STATE = {
-    "watch": "actor_id bigint, watching_id bigint",
-    "edges": "follower_id bigint, streamer_id bigint, exists boolean",
-    "counters": "counter string, id bigint, value bigint",
+    "contributions": "counter string, key_a bigint, key_b bigint, id bigint, net bigint",
     "category_views": "id bigint, name string, views bigint",
 }
 
@@ -72,8 +70,23 @@ def _stored_counters(app_user: DataFrame, media: DataFrame) -> DataFrame:
         app_user.select(F.lit("followers").alias("counter"), "id", F.col("followers").alias("stored")))
 
 
+def _history(spark: SparkSession, work: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Commands of all batches up to this one (each batch's rows are kept under its id)."""
+    write_batch_output(batch, work, "history", batch_id)
+    return (spark.read.parquet(f"{work}/sink/history")
+            .where(F.col("batch_id") <= batch_id).drop("batch_id"))
+
+
 def _counter_stream(spark: SparkSession, folder: str, work: str, kinds: list[str],
                     files_per_trigger: int | None) -> BatchState:
+    """Counters from watch (and follow) commands, whatever order the commands arrive in.
+
+    A command's effect depends on the earlier commands of its account (watch) or pair
+    (follow), which may arrive later. So each batch recomputes, for the accounts and pairs
+    it touches, their whole contribution (net change per counter id) from all their
+    commands so far, and replaces the contribution they had; counters are the stored values
+    plus the sum of contributions.
+    """
     users, media, fu, category = (read_table(spark, folder, n)
                                   for n in ("app_user", "media", "follow_user", "category"))
     state = BatchState(spark, work, COUNTER_STATE)
@@ -85,37 +98,35 @@ def _counter_stream(spark: SparkSession, folder: str, work: str, kinds: list[str
 
     def process(batch: DataFrame, batch_id: int) -> None:
         st = state.read(batch_id)
-        w = st["watch"].select(F.col("actor_id").alias("_a"), F.col("watching_id").alias("_w"))
-        users_now = (users.join(w, users["id"] == w["_a"], "left")
-                     .withColumn("watching_id", F.when(F.col("_a").isNotNull(), F.col("_w"))
-                                 .otherwise(F.col("watching_id"))).drop("_a", "_w"))
-        applied_w = watching.applied_watch_changes(batch, users_now, media)
-        eff = [watching.effective_watch_changes(applied_w).select("counter", "old_id", "new_id")]
-        new_edges = st["edges"]
+        history = _history(spark, work, batch, batch_id)
+        fresh = []
+        actors = batch.where(F.col("kind") == "watch").select(F.col("actor_id").alias("_k")).distinct()
+        hw = history.join(actors, history["actor_id"] == actors["_k"], "left_semi")
+        eff_w = watching.effective_watch_changes(watching.applied_watch_changes(hw, users, media))
+        fresh.append(watching.deltas(eff_w, keep=["actor_id"]).select(
+            "counter", F.col("actor_id").alias("key_a"), F.lit(None).cast("long").alias("key_b"), "id", "delta"))
+        touched = actors.select(F.lit("viewers").alias("_c"), F.col("_k").alias("_a"),
+                                F.lit(None).cast("long").alias("_b"))
         if "follow" in kinds:
-            snap_edges = spark.read.parquet(edges_path)
-            applied_f = follows.applied_follow_changes(batch, users, fu, edges=snap_edges)
-            se = st["edges"].withColumnRenamed("exists", "_now")
-            applied_f = (applied_f.join(se, ["follower_id", "streamer_id"], "left")
-                         .withColumn("initial", F.coalesce("_now", "initial")).drop("_now"))
+            pairs = (batch.where(F.col("kind").isin("follow", "unfollow"))
+                     .select(F.col("actor_id").alias("_a"), F.col("target_user_id").alias("_b")).distinct())
+            hf = history.join(pairs, (history["actor_id"] == pairs["_a"])
+                              & (history["target_user_id"] == pairs["_b"]), "left_semi")
+            applied_f = follows.applied_follow_changes(hf, users, fu, edges=spark.read.parquet(edges_path))
             eff_f = follows.effective_follow_changes(applied_f)
-            eff.append(eff_f.select("counter", "old_id", "new_id"))
-            last = latest_per_key(eff_f, ["follower_id", "streamer_id"], "seq", ["is_follow"]).select(
-                "follower_id", "streamer_id", F.col("is_follow").alias("exists"))
-            new_edges = (st["edges"].join(last, ["follower_id", "streamer_id"], "left_anti")
-                         .unionByName(last))
-        net = (watching.deltas(reduce(lambda a, b: a.unionByName(b), eff))
-               .groupBy("counter", "id").agg(F.sum("delta").alias("_net")))
-        touched = net.join(stored, ["counter", "id"]).join(st["counters"], ["counter", "id"], "left")
-        merged = touched.select("counter", "id", (F.coalesce("value", "stored") + F.col("_net"))
-                                .cast("long").alias("value"))
-        counters = (st["counters"].join(merged.select("counter", "id"), ["counter", "id"], "left_anti")
-                    .unionByName(merged))
-        final = watching.final_watching(applied_w).select("actor_id", F.col("new_id").alias("watching_id"))
-        watch = st["watch"].join(final, "actor_id", "left_anti").unionByName(final)
-        state.write(batch_id, {"watch": watch, "edges": new_edges, "counters": counters}, commit=False)
-        # Category totals from the counters just written, then the version is committed.
-        now = spark.read.parquet(state.path(batch_id, "counters")).where(F.col("counter") == "viewers")
+            fresh.append(eff_f.select(F.lit("followers").alias("counter"), F.col("follower_id").alias("key_a"),
+                                      F.col("streamer_id").alias("key_b"), F.col("streamer_id").alias("id"),
+                                      F.when(F.col("is_follow"), 1).otherwise(-1).alias("delta")))
+            touched = touched.unionByName(pairs.select(F.lit("followers").alias("_c"), "_a", "_b"))
+        new_contrib = (reduce(lambda a, b: a.unionByName(b), fresh)
+                       .groupBy("counter", "key_a", "key_b", "id").agg(F.sum("delta").cast("long").alias("net")))
+        c = st["contributions"]
+        kept = c.join(touched, (c["counter"] == touched["_c"]) & (c["key_a"] == touched["_a"])
+                      & c["key_b"].eqNullSafe(touched["_b"]), "left_anti")
+        state.write(batch_id, {"contributions": kept.unionByName(new_contrib)}, commit=False)
+        # Category totals from the contributions just written, then the version is committed.
+        contrib = spark.read.parquet(state.path(batch_id, "contributions"))
+        now = _counter_values(contrib, stored).where(F.col("counter") == "viewers")
         v = now.select(F.col("id").alias("_m"), F.col("value").alias("_v"))
         media_now = (media.join(v, media["id"] == v["_m"], "left")
                      .withColumn("viewers", F.coalesce("_v", "viewers")).drop("_m", "_v"))
@@ -125,12 +136,20 @@ def _counter_stream(spark: SparkSession, folder: str, work: str, kinds: list[str
     return state
 
 
+def _counter_values(contributions: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored value plus all contributions, per counter id that any change touched."""
+    net = contributions.groupBy("counter", "id").agg(F.sum("net").alias("_net"))
+    return net.join(stored, ["counter", "id"]).select(
+        "counter", "id", (F.col("stored") + F.col("_net")).cast("long").alias("value"))
+
+
 def stream_counters(spark: SparkSession, folder: str, work: str | None = None,
                     files_per_trigger: int | None = None) -> DataFrame:
     """Viewer and follower counters kept current from watch, follow and unfollow commands."""
     work = work or new_run_dir(spark, "stream_counters")
     state = _counter_stream(spark, folder, work, ["watch", "follow", "unfollow"], files_per_trigger)
-    return state.final()["counters"]
+    users, media = read_table(spark, folder, "app_user"), read_table(spark, folder, "media")
+    return _counter_values(state.final()["contributions"], _stored_counters(users, media))
 
 
 def stream_category_viewers(spark: SparkSession, folder: str, work: str | None = None,
@@ -143,65 +162,78 @@ def stream_category_viewers(spark: SparkSession, folder: str, work: str | None =
     return state.final()["category_views"]
 
 
+UNNUMBERED = ("seq bigint, actor_id bigint, media_id bigint, ts timestamp_ntz, text string, "
+              "reason string, allowed boolean")
+
+
 def stream_post_message(spark: SparkSession, folder: str, work: str | None = None,
                         files_per_trigger: int | None = None) -> DataFrame:
     """Decide chat attempts as they arrive against the snapshot at start; append allowed ones.
 
-    Message ids continue across batches from the last id handed out, kept in the state.
+    A decision depends only on its own attempt, so each batch's decisions are appended
+    once. Message ids rank allowed attempts by seq above the largest stored id; they are
+    given when the sink is read, so an attempt that arrives after higher seqs still gets
+    the id its seq earns.
     """
     work = work or new_run_dir(spark, "stream_post_message")
     media, fu, sub, users, msgs = (read_table(spark, folder, n) for n in
                                    ("media", "follow_user", "subscribe", "app_user", "chat_message"))
-    state = BatchState(spark, work, {"last_id": "_base bigint"})
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        v = state.latest_before(batch_id)
-        base = chat.id_base(msgs) if v is None else state.read(batch_id)["last_id"]
-        decisions = chat.post_message(chat.chat_attempts(batch), media, fu, sub, users, msgs, base=base)
-        write_batch_output(decisions, work, "decisions", batch_id)
-        written = spark.read.parquet(f"{work}/sink/decisions/batch_id={batch_id}")
-        write_batch_output(chat.new_messages(written), work, "chat_message", batch_id)
-        last = written.agg(F.max("message_id").alias("_m")).crossJoin(F.broadcast(base)).select(
-            F.coalesce("_m", "_base").cast("long").alias("_base"))
-        state.write(batch_id, {"last_id": last})
+        decided = chat.post_message(chat.chat_attempts(batch), media, fu, sub, users, msgs, unnumbered=True)
+        write_batch_output(decided, work, "decisions", batch_id)
 
     _run(action_stream(spark, folder, ["chat"], files_per_trigger), work, process)
-    return read_sink(spark, work, "decisions",
-                     "seq bigint, actor_id bigint, media_id bigint, allowed boolean, reason string, "
-                     "message_id bigint").select(*chat.DECISION_COLUMNS)
+    decided = read_sink(spark, work, "decisions", UNNUMBERED)
+    return chat.number_allowed(decided, chat.id_base(msgs)).select(*chat.DECISION_COLUMNS)
+
+
+def stream_chat_messages(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """The chat_message sink of a stream_post_message run: stored rows plus allowed ones."""
+    msgs = read_table(spark, folder, "chat_message")
+    decided = chat.number_allowed(read_sink(spark, work, "decisions", UNNUMBERED), chat.id_base(msgs))
+    return msgs.unionByName(chat.new_messages(decided))
+
+
+CHECKED = ("seq bigint, sender_id bigint, receiver_id bigint, lo bigint, hi bigint, _valid boolean, "
+           "_exists boolean, _alive boolean")
 
 
 def stream_friend_requests(spark: SparkSession, folder: str, work: str | None = None,
                            files_per_trigger: int | None = None) -> DataFrame:
-    """Apply friend requests as they arrive; pairs created by earlier batches are kept in state."""
+    """Apply friend requests as they arrive; the first valid seq per pair is the state.
+
+    Each batch appends its requests' order-free facts and folds its valid requests into the
+    per-pair first valid seq; decisions, and the created rows of the friend sink, follow
+    from the two when read, so the lowest seq wins even if it arrives last.
+    """
     work = work or new_run_dir(spark, "stream_friend_requests")
     friend, users = (read_table(spark, folder, n) for n in ("friend", "app_user"))
-    state = BatchState(spark, work, {"created": "sender_id bigint, receiver_id bigint, accepted boolean"})
+    state = BatchState(spark, work, {"pairs": "lo bigint, hi bigint, _first bigint"})
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        created = state.read(batch_id)["created"]
-        decisions = friends.send_friend_request(friends.friend_requests(batch),
-                                                friend.unionByName(created), users)
-        write_batch_output(decisions, work, "decisions", batch_id)
-        written = spark.read.parquet(f"{work}/sink/decisions/batch_id={batch_id}")
-        new_rows = friends.created_requests(written)
-        write_batch_output(new_rows, work, "friend", batch_id)
-        state.write(batch_id, {"created": created.unionByName(new_rows)})
+        checked = friends.check_requests(friends.friend_requests(batch), friend, users)
+        write_batch_output(checked, work, "requests", batch_id)
+        written = spark.read.parquet(f"{work}/sink/requests/batch_id={batch_id}")
+        pairs = (state.read(batch_id)["pairs"].unionByName(friends.first_valid(written))
+                 .groupBy("lo", "hi").agg(F.min("_first").alias("_first")))
+        state.write(batch_id, {"pairs": pairs})
 
     _run(action_stream(spark, folder, ["friend_request"], files_per_trigger), work, process)
-    return read_sink(spark, work, "decisions",
-                     "seq bigint, sender_id bigint, receiver_id bigint, created boolean, reason string")
+    return friends.decide_requests(read_sink(spark, work, "requests", CHECKED), state.final()["pairs"])
 
 
-ENDED_SCHEMA = "media_id bigint, end timestamp_ntz, published boolean, detached bigint, viewers bigint"
+ENDED_SCHEMA = ("media_id bigint, end timestamp_ntz, published boolean, detached bigint, viewers bigint, "
+                "seq bigint")
 
 
 def stream_end_live(spark: SparkSession, folder: str, work: str | None = None,
                     files_per_trigger: int | None = None) -> DataFrame:
     """End broadcasts as commands arrive; the ended media and their counters are the state.
 
-    Watchers detached by an earlier batch no longer watch, so a later end of the same
-    media detaches nobody twice.
+    The command of highest seq sets end and published, whatever order commands arrive in.
+    Watchers are detached by the first end to arrive; they no longer watch, so a later end
+    of the same media detaches nobody twice.
     """
     work = work or new_run_dir(spark, "stream_end_live")
     media, users = (read_table(spark, folder, n) for n in ("media", "app_user"))
@@ -212,16 +244,23 @@ def stream_end_live(spark: SparkSession, folder: str, work: str | None = None,
         gone = prev.select(F.col("media_id").alias("_g"))
         users_now = users.join(gone, users["watching_id"] == gone["_g"], "left_anti")
         pv = prev.select(F.col("media_id").alias("_m"), F.col("viewers").alias("_v"),
-                         F.col("detached").alias("_d"))
+                         F.col("detached").alias("_d"), F.col("seq").alias("_s"),
+                         F.col("end").alias("_e"), F.col("published").alias("_p"))
         media_now = (media.join(pv, media["id"] == pv["_m"], "left")
-                     .withColumn("viewers", F.coalesce("_v", "viewers")).drop("_m", "_v", "_d"))
-        res = watching.end_live(watching.end_commands(batch, media), media_now, users_now)
+                     .withColumn("viewers", F.coalesce("_v", "viewers")).select(*media.columns))
+        cmds = watching.valid_end_commands(batch, media)
+        last = latest_per_key(cmds, ["media_id"], "seq", ["end", "published", "seq"])
+        res = watching.end_live(last.select("media_id", "end", "published"), media_now, users_now)
+        res = res.join(last.select("media_id", "seq"), "media_id")
+        newer = F.col("_s").isNull() | (F.col("seq") > F.col("_s"))
         merged = (res.join(pv, res["media_id"] == pv["_m"], "left")
-                  .select("media_id", "end", "published",
+                  .select("media_id",
+                          F.when(newer, F.col("end")).otherwise(F.col("_e")).alias("end"),
+                          F.when(newer, F.col("published")).otherwise(F.col("_p")).alias("published"),
                           (F.col("detached") + F.coalesce("_d", F.lit(0))).cast("long").alias("detached"),
-                          "viewers"))
+                          "viewers", F.greatest("seq", "_s").alias("seq")))
         state.write(batch_id, {"ended": prev.join(res.select("media_id"), "media_id", "left_anti")
                                .unionByName(merged)})
 
     _run(action_stream(spark, folder, ["end_live"], files_per_trigger), work, process)
-    return state.final()["ended"]
+    return state.final()["ended"].drop("seq")
