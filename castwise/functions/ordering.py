@@ -16,14 +16,6 @@ from pyspark.sql import functions as F
 RANGE_WIDTH = 1 << 22
 
 
-def _keys_equal(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def carry_forward(df: DataFrame, keys: list[str], order: str, value: str, out: str,
                   include_self: bool = False, width: int = RANGE_WIDTH) -> DataFrame:
     """Add ``out``: the last non-null ``value`` among the earlier rows of the same key.
