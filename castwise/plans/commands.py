@@ -9,7 +9,6 @@ complete. A rerun writes a fresh folder, so nothing is appended twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from castwise.operators import actions, chat, counters, follows, friends, watching
 from castwise.session import new_run_dir
@@ -172,8 +171,3 @@ def reconcile_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 def counter_drift_summary(spark: SparkSession, folder: str) -> DataFrame:
     return counters.counter_drift_summary(reconcile_counters(spark, folder))
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "DataFrame", "SparkSession", "F", "actions", "chat", "counters", "follows", "friends",
-    "watching", "new_run_dir", "read_table", "table_path", "write_snapshot", "write_table", "annotations")]
