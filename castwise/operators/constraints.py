@@ -117,15 +117,25 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_summary(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per reference, all present: orphaned child rows and distinct orphan values."""
+    """Per reference, all present: orphaned child rows and distinct orphan values.
+
+    The orphans of all references are labelled and counted in one aggregate, so the job is
+    one pass of anti joins and a single grouped count rather than one job per reference.
+    """
     spark = next(iter(tables.values())).sparkSession
-    frames = [orphans(tables, r).agg(
-        F.count(F.lit(1)).alias("orphans"), F.countDistinct(F.col("value").cast("string")).alias("distinct_values"))
-        .select(F.lit(r.table).alias("table_name"), F.lit(r.column).alias("column_name"),
-                "orphans", "distinct_values")
-        for r in REFERENCES]
-    return reduce(lambda a, b: a.unionByName(b), frames) if frames else spark.createDataFrame(
-        [], "table_name string, column_name string, orphans bigint, distinct_values bigint")
+    labels = spark.createDataFrame([(r.table, r.column) for r in REFERENCES],
+                                   "table_name string, column_name string")
+    found = [orphans(tables, r).select(F.lit(r.table).alias("table_name"), F.lit(r.column).alias("column_name"),
+                                       F.col("value").cast("string").alias("value"))
+             for r in REFERENCES if r.table in tables and r.parent in tables]
+    if not found:
+        found = [spark.createDataFrame([], "table_name string, column_name string, value string")]
+    counts = (reduce(lambda a, b: a.unionByName(b), found).groupBy("table_name", "column_name")
+              .agg(F.count(F.lit(1)).alias("orphans"), F.countDistinct("value").alias("distinct_values")))
+    # One row per declared reference: a small fixed list, broadcast to the counts.
+    return F.broadcast(labels).join(counts, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", F.coalesce("orphans", F.lit(0)).cast("long").alias("orphans"),
+        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"))
 
 
 CHECKS = [check_not_null, check_enum, check_length, check_primary_key, check_unique, check_foreign_keys]

@@ -4,7 +4,7 @@ A word matches a media whose lower-cased title contains it as a LIKE pattern ('%
 '_' one character, backslash escapes), or that carries a tag equal to it ignoring case.
 
 Testing every word against every title would be a product of two growing tables. Instead
-titles are indexed by their character n-grams (n = 1..3, distinct per title): any literal
+titles are indexed by their character n-grams (n = 1..3 as the words need, distinct per title): any literal
 run of a pattern must occur in a matching title, so each word is joined only to the titles
 holding the rarest n-gram of its longest literal run, and the LIKE test then decides
 exactly. Words without a literal character (empty, or wildcards only) use the empty gram,
@@ -43,18 +43,26 @@ def _grams(text_col: str, n: int):
         f"ELSE array() END")
 
 
-def title_index(titles: DataFrame) -> DataFrame:
-    """(gram, media_id) for every distinct 1-, 2- and 3-gram of each lower-cased title, plus ''."""
-    grams = F.concat(*[_grams("lt", n) for n in range(1, GRAM + 1)], F.array(F.lit("")))
+def title_index(titles: DataFrame, sizes=(1, 2, 3)) -> DataFrame:
+    """(gram, media_id) for every distinct n-gram of each lower-cased title, n in ``sizes``,
+    plus the empty gram when 0 is among them."""
+    parts = [_grams("lt", n) for n in sorted(sizes) if n > 0]
+    if 0 in sizes:
+        parts.append(F.array(F.lit("")))
+    grams = F.concat(*parts) if len(parts) > 1 else parts[0]
     return titles.select("id", F.explode(grams).alias("gram"))
 
 
-def _word_keys(words: DataFrame, gram_counts: DataFrame) -> DataFrame:
-    """Per word: the rarest n-gram of its longest literal run ('' when it has none)."""
+def _word_runs(words: DataFrame) -> DataFrame:
+    """Per word: its longest literal run and the gram size used for it (klen, 0 to 3)."""
     runs = F.split(fold("word"), _RUN_SPLIT)
     longest = F.array_max(F.transform(runs, lambda r: F.struct(F.char_length(r).alias("n"), r.alias("r"))))
     w = words.select("word", longest["r"].alias("run"))
-    w = w.withColumn("klen", F.least(F.lit(GRAM), F.char_length("run")))
+    return w.withColumn("klen", F.least(F.lit(GRAM), F.char_length("run")))
+
+
+def _word_keys(w: DataFrame, gram_counts: DataFrame) -> DataFrame:
+    """Per word: the rarest n-gram of its longest literal run ('' when it has none)."""
     grams = F.expr(
         "CASE WHEN klen = 0 THEN array('') ELSE array_distinct(transform("
         "sequence(1, char_length(run) - klen + 1), i -> substring(run, i, klen))) END")
@@ -68,9 +76,12 @@ def search_media(action_log: DataFrame, media: DataFrame, attach_media: DataFram
     words = search_words(action_log)
     shown = eligible_media(media).select("id", "title")
     titles = shown.where(F.col("title").isNotNull()).select("id", fold("title").alias("lt"))
-    index = title_index(titles)
+    runs = _word_runs(words)
+    # The gram sizes the words need: at most four values, so collecting them is bounded.
+    sizes = {r[0] for r in runs.select("klen").distinct().collect()} or {GRAM}
+    index = title_index(titles, sizes)
     gram_counts = index.groupBy("gram").agg(F.count(F.lit(1)).alias("cnt"))
-    keys = _word_keys(words, gram_counts)
+    keys = _word_keys(runs, gram_counts)
     candidates = keys.join(index, "gram").select("word", "id").join(titles, "id")
     pattern = F.concat(F.lit("%"), like_pattern(fold("word")), F.lit("%"))
     by_title = candidates.where(F.like(F.col("lt"), pattern)).select("word", "id")
