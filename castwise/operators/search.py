@@ -13,6 +13,8 @@ which every title holds; their output is every title anyway.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,21 +38,23 @@ def eligible_media(media: DataFrame) -> DataFrame:
     return media.where(F.col("end").isNull() | (F.col("published") == F.lit(True)))
 
 
-def _grams(text_col: str, n: int):
-    return F.expr(
-        f"CASE WHEN char_length({text_col}) >= {n} THEN array_distinct(transform("
-        f"sequence(1, char_length({text_col}) - {n - 1}), i -> substring({text_col}, i, {n}))) "
-        f"ELSE array() END")
-
-
 def title_index(titles: DataFrame, sizes=(1, 2, 3)) -> DataFrame:
-    """(gram, media_id) for every distinct n-gram of each lower-cased title, n in ``sizes``,
-    plus the empty gram when 0 is among them."""
-    parts = [_grams("lt", n) for n in sorted(sizes) if n > 0]
-    if 0 in sizes:
-        parts.append(F.array(F.lit("")))
-    grams = F.concat(*parts) if len(parts) > 1 else parts[0]
-    return titles.select("id", F.explode(grams).alias("gram"))
+    """Distinct (id, gram) for every n-gram of each lower-cased title, n in ``sizes``, plus the
+    empty gram when 0 is among them.
+
+    Positions are exploded and cut with ``substring``, plain expressions that stay inside
+    generated code; the grams of a title are made distinct by a hash aggregate.
+    """
+    parts = []
+    for n in sorted(sizes):
+        if n == 0:
+            parts.append(titles.select("id", F.lit("").alias("gram")))
+            continue
+        t = titles.where(F.char_length("lt") >= n)
+        pos = F.explode(F.sequence(F.lit(1), F.char_length("lt") - (n - 1))).alias("i")
+        parts.append(t.select("id", "lt", pos).select(
+            "id", F.substring(F.col("lt"), F.col("i"), F.lit(n)).alias("gram")))
+    return reduce(lambda a, b: a.unionByName(b), parts).distinct()
 
 
 def _word_runs(words: DataFrame) -> DataFrame:
