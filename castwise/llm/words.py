@@ -73,7 +73,8 @@ class Words:
         return b" ".join(raw.split())
 
 
-def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_blocks(column: pa.Array, size: int = BLOCK_BYTES
+                ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(from, to, bytes, offsets) for blocks of rows of a string column; null is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -85,7 +86,7 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     data = np.frombuffer(data_buffer, dtype=np.uint8) if data_buffer else np.empty(0, np.uint8)
     at = 0
     while at < len(column):
-        to = int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, side="right")) - 1
+        to = int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1
         to = min(max(to, at + 1), len(column))
         yield at, to, data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at]
         at = to
@@ -118,3 +119,13 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = out * np.uint64(0xD6E8FEB86659FD93) + hashes[k:k + n]
     return mix(out)
+
+
+_WORD_BYTE = np.zeros(256, dtype=bool)
+_WORD_BYTE[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+
+
+def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words in lower case, split at ASCII punctuation too, and each text's first word."""
+    words = split_words(np.where(_WORD_BYTE[data], data, np.uint8(0x20)), offsets, lower=True)
+    return words.hashes, words.first
