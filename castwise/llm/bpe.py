@@ -33,7 +33,9 @@ from castwise.llm.words import hash_spans, mix, text_blocks
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # A worker remembers the pre-tokens it merged lately: between one and two times this many.
-REMEMBERED = 250_000
+REMEMBERED = 120_000
+# Bytes of text encoded at once.
+BLOCK = 1 << 20
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 _WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
@@ -221,7 +223,7 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(rank_file)
         for batch in batches:
-            for a, b, data, offsets in text_blocks(batch.column("text")):
+            for a, b, data, offsets in text_blocks(batch.column("text"), BLOCK):
                 ids, upto = encoder.encode(data, offsets)
                 lists = pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], lists],
