@@ -28,6 +28,8 @@ BUCKETS = 1 << 15
 RANK = 6
 STEPS = 100
 THRESHOLD = 0.7
+# Texts below this score are dropped when a corpus is filtered.
+REJECTED = 0.5
 
 # Characters counted as shares of a text's bytes.
 BYTE_GROUPS = {
