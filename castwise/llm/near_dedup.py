@@ -34,6 +34,7 @@ COMPARED = 256        # registers that the estimate uses
 LEAST_ESTIMATE = 0.63
 # Classes of a bucket that are compared at once with as many others.
 TILE = 500
+TILE_SHINGLES = 4_000_000
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -137,13 +138,18 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["doc_id", "shingles"])
 
 
+def _linked(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two sorted shingle sets are similar enough."""
+    at = np.minimum(np.searchsorted(other, one), len(other) - 1)
+    shared = int((other[at] == one).sum())
+    return 100 * shared >= PERCENT * (len(one) + len(other) - shared)
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = []
         for left, right in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-            x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            linked.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
+            linked.append(_linked(*(np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))))
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]
                                          ).filter(pa.array(linked, pa.bool_()))
 
@@ -175,10 +181,11 @@ def _apart(buckets: DataFrame, linked: DataFrame) -> DataFrame:
 
 
 def _compare_tile(tile: pa.Table) -> pa.Table:
-    """Promising pairs of the two halves of a tile that are in different parts."""
+    """Linked pairs of the two halves of a tile that are in different parts."""
     sides = tile.column("side").to_numpy()
     ids, parts, sizes = (tile.column(c).to_numpy() for c in ("a", "part", "n_shingles"))
     kept = np.frombuffer(b"".join(tile.column("registers").to_pylist()), np.uint16).reshape(-1, COMPARED)
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in tile.column("shingles")]
     left, right = (np.flatnonzero(sides & bit) for bit in (1, 2))
     found = []
     for i in left.tolist():
@@ -186,26 +193,28 @@ def _compare_tile(tile: pa.Table) -> pa.Table:
                        & (100 * np.minimum(sizes[right], sizes[i]) >= PERCENT * np.maximum(sizes[right], sizes[i]))]
         # At similarity s a share of s registers is equal, so few equal ones end it early.
         with_i = with_i[(kept[with_i] == kept[i]).mean(1) >= LEAST_ESTIMATE]
-        found.append(np.column_stack([np.maximum(ids[with_i], ids[i]), np.minimum(ids[with_i], ids[i])]))
-    pairs = np.unique(np.concatenate([np.empty((0, 2), np.int64), *found]), axis=0)
+        found += [(max(ids[i], ids[j]), min(ids[i], ids[j])) for j in with_i.tolist() if _linked(sets[i], sets[j])]
+    pairs = np.array(sorted(set(found)), np.int64).reshape(-1, 2)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _between_parts(apart: DataFrame, classes: DataFrame) -> DataFrame:
-    """Promising pairs (a, b) of classes that share a bucket but not a part.
+def _between_parts(apart: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Verified links (a, b) between classes that share a bucket but not a part.
 
-    The classes of a bucket are dealt to slots of about ``TILE``, and each pair of slots is compared as
-    one tile; so no task holds a whole bucket, and pairs that aren't promising never become rows.
+    The classes of a bucket are dealt to slots of about ``TILE`` classes or ``TILE_SHINGLES``, and each
+    pair of slots is compared as one tile; so no task holds a whole bucket, and only links become rows.
     """
-    slots = apart.groupBy("band").agg(F.ceil(F.count("*") / TILE).cast("int").alias("slots"))
+    classes = (classes.select(F.col("doc_id").alias("a"), "n_shingles", "registers")
+               .join(sets.select(F.col("doc_id").alias("a"), "shingles"), "a"))
+    slots = (apart.join(classes.select("a", "n_shingles"), "a").groupBy("band").agg(
+        F.ceil(F.greatest(F.count("*") / TILE, F.sum("n_shingles") / TILE_SHINGLES)).cast("int").alias("slots")))
     dealt = (apart.join(slots, "band").withColumn("slot", F.pmod(F.xxhash64("a"), "slots").cast("int"))
              .select("*", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("other"))
              .select("band", "a", "part", F.least("slot", "other").alias("low"),
                      F.greatest("slot", "other").alias("high"),
                      F.when(F.col("slot") == F.col("other"), 3).when(F.col("slot") < F.col("other"), 1)
                      .otherwise(2).alias("side")))
-    tiles = dealt.join(classes.select(F.col("doc_id").alias("a"), "n_shingles", "registers"), "a")
-    return (tiles.groupBy("band", "low", "high").applyInArrow(_compare_tile, "a bigint, b bigint").distinct())
+    return (dealt.join(classes, "a").groupBy("band", "low", "high").applyInArrow(_compare_tile, "a bigint, b bigint").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -247,7 +256,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = staged(links.union(_verified(open_stars, sets)), "near_duplicates")
     linked = connected_components(links)
 
-    more = _verified(_between_parts(_apart(buckets, linked), classes), sets)
+    more = _between_parts(staged(_apart(buckets, linked), "near_duplicates"), classes, sets)
     linked = connected_components(links.union(more).union(
         members.select(F.col("doc_id").alias("a"), F.col("class").alias("b"))))
     component = F.coalesce("component", "doc_id")
