@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castwise.llm.words import Words, shingle_hashes, split_words, text_blocks
@@ -53,12 +53,11 @@ def shared_anchors(texts: DataFrame, size: int, gram: int) -> DataFrame:
                     [pa.array(found[kept].view(np.int64)), pa.array(ids[owner[kept]])],
                     names=["anchor", "doc_id"])
 
-    # One shuffle serves both the count of documents and the join with it.
-    keys = texts.mapInArrow(run, "anchor bigint, doc_id bigint").repartition("anchor")
-    shared = (keys.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low < high").select("anchor"))
-    return (keys.join(shared.hint("merge"), "anchor", "left_semi")
-            .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
+    keys = texts.mapInArrow(run, "anchor bigint, doc_id bigint")
+    alike = Window.partitionBy("anchor")
+    shared = (keys.select("*", F.min("doc_id").over(alike).alias("low"), F.max("doc_id").over(alike).alias("high"))
+              .where("low < high"))
+    return shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 
 
 def each_text(texts: DataFrame, anchors: DataFrame, schema: str,
