@@ -199,8 +199,8 @@ def chat_messages_per_media(chat_message: DataFrame, appended: DataFrame) -> Dat
         F.max("sent_at").alias("last_sent_at"))
 
 
-# Relative standard deviation of the distinct-sender sketch (HyperLogLog++).
-SENDER_SKETCH_RSD = 0.01
+# Base-2 logarithm of the registers of the distinct-sender sketch; small counts stay exact and small.
+SENDER_SKETCH_SIZE = 14
 
 
 def approx_chat_senders(chat_message: DataFrame) -> DataFrame:
@@ -211,7 +211,8 @@ def approx_chat_senders(chat_message: DataFrame) -> DataFrame:
     """
     return chat_message.groupBy("media_id").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.approx_count_distinct("sender_id", rsd=SENDER_SKETCH_RSD).cast("double").alias("senders"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("sender_id", SENDER_SKETCH_SIZE)), F.lit(0))
+        .cast("double").alias("senders"))
 
 
 # Reference SQL (DuckDB dialect): each attempt decided by correlated lookups.

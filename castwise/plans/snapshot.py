@@ -16,6 +16,8 @@ def load_snapshot(spark: SparkSession, folder: str, target: str | None = None) -
     snapshot goes to ``target`` (a folder no one reads yet) or a fresh folder, and its
     manifest (table_name, row_count) is written last and returned.
     """
+    if target and target.rstrip("/") == folder.rstrip("/"):
+        raise ValueError("a snapshot can't replace the tables it is read from")
     tables = load_tables(spark, folder, list(TABLES))
     return write_snapshot(spark, tables, target or new_run_dir(spark, "load_snapshot"))
 

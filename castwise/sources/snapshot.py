@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castwise.sources.tables import table_path
+from castwise.sources.tables import table_path, written
 
 MANIFEST = "_manifest"
 
@@ -27,10 +27,15 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Write every table, then the manifest; return the manifest (table_name, row_count)."""
-    written = {name: write_table(df, folder, name) for name, df in tables.items()}
+    """Write every table, then the manifest; return the manifest (table_name, row_count).
+
+    A folder that holds a complete snapshot is refused, because others may be reading it.
+    """
+    if is_complete(spark, folder):
+        raise FileExistsError(f"{folder} holds a complete snapshot")
+    stored = {name: write_table(df, folder, name) for name, df in tables.items()}
     counts = spark.createDataFrame([], "table_name string, row_count bigint")
-    for name, df in written.items():
+    for name, df in stored.items():
         one = df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count")
         counts = counts.unionByName(one)
@@ -40,8 +45,4 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], folder: st
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    try:
-        spark.read.parquet(f"{folder.rstrip('/')}/{MANIFEST}").schema
-        return True
-    except Exception:
-        return False
+    return written(spark, f"{folder.rstrip('/')}/{MANIFEST}") is not None

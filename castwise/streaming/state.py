@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castwise.sources.tables import written
+
 COMMITTED = "_committed"
 
 
@@ -25,18 +27,11 @@ class BatchState:
         return f"{self.root}/state/v={v}"
 
     def _committed(self, v: int) -> bool:
-        try:
-            self.spark.read.parquet(f"{self._version(v)}/{COMMITTED}").schema
-            return True
-        except Exception:
-            return False
+        return written(self.spark, f"{self._version(v)}/{COMMITTED}") is not None
 
     def _pointer(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(f"{self.root}/state/latest").agg(F.max("batch_id")).first()
-            return None if row is None or row[0] is None else int(row[0])
-        except Exception:
-            return None
+        latest = written(self.spark, f"{self.root}/state/latest")
+        return None if latest is None else latest.agg(F.max("batch_id")).first()[0]
 
     def latest_before(self, batch_id: int) -> int | None:
         """The newest committed version below ``batch_id``.
@@ -90,7 +85,5 @@ def write_batch_output(df: DataFrame, root: str, name: str, batch_id: int) -> No
 
 def read_sink(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     """All batches' rows of a sink, or an empty table before the first batch."""
-    try:
-        return spark.read.parquet(f"{root.rstrip('/')}/sink/{name}").drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    rows = written(spark, f"{root.rstrip('/')}/sink/{name}")
+    return spark.createDataFrame([], schema) if rows is None else rows.drop("batch_id")

@@ -13,26 +13,26 @@ def _df(spark, name, rows):
     return spark.createDataFrame(rows, TABLES[name])
 
 
-T0 = dt.datetime(2019, 8, 30, 8, 0, 0)
+T0 = dt.datetime(2025, 11, 4, 18, 30, 0)
 
 
 def _snapshot(spark):
     users = _df(spark, "app_user", [
         (i, f"u{i}", f"u{i}@example.test", "pw", None, None, "online", 0, 0, None, None, None)
-        for i in range(1, 9)])
+        for i in range(11, 18)])
     media = _df(spark, "media", [
         # id, file, title, begin, end, published, views, viewers, mode, age, streamer, category
-        (1, "f1", "t1", T0, None, False, 0, 0, "follow_only", None, 1, 6),
-        (2, "f2", "t2", T0, T0, True, 0, 0, "sub_only", None, 1, 4),
-        (3, "f3", "t3", T0, None, False, 0, 0, "Follow_Only", 180, 2, 6),
-        (4, "f4", "t4", T0, None, False, 0, 0, None, None, 7, 8),
-        (5, "f5", "t5", T0, None, False, 0, 0, "", None, 2, 8),
-        (6, "f6", "t6", T0, None, False, 0, 0, "sub_only", 60, 7, 8),
+        (21, "f21", "t21", T0, None, False, 0, 0, "sub_only", 45, 11, 3),
+        (22, "f22", "t22", T0, None, False, 0, 0, "follow_only", None, 12, 3),
+        (23, "f23", "t23", T0, None, False, 0, 0, "FOLLOW_ONLY", 240, 13, 2),
+        (24, "f24", "t24", T0, None, False, 0, 0, None, None, 14, 1),
+        (25, "f25", "t25", T0, None, False, 0, 0, "", None, 11, 1),
+        (26, "f26", "t26", T0, T0, True, 0, 0, None, None, 15, 1),
     ])
     follows = _df(spark, "follow_user", [
-        (4, 2, T0), (2, 1, T0), (6, 1, None), (6, 1, T0 - dt.timedelta(days=1))])
-    subs = _df(spark, "subscribe", [(5, 2, T0, "3"), (8, 7, T0 + dt.timedelta(seconds=30), "9")])
-    msgs = _df(spark, "chat_message", [(4, "hi", T0, 6, 1)])
+        (16, 12, None), (16, 12, T0 - dt.timedelta(days=3)), (17, 13, T0)])
+    subs = _df(spark, "subscribe", [(15, 11, T0 + dt.timedelta(seconds=10), "2")])
+    msgs = _df(spark, "chat_message", [(40, "hello", T0, 16, 22)])
     return users, media, follows, subs, msgs
 
 
@@ -46,28 +46,28 @@ def _decide(spark, attempts):
 def test_chat_rules_and_boundaries(spark):
     at = T0 + dt.timedelta(hours=1)
     got = _decide(spark, [
-        (1, at, 6, 1, "ok: follows since the day before"),
-        (2, at, 4, 1, "no follow of streamer 1"),
-        (3, at, 1, 1, "streamer in own follow-only chat"),
-        (4, at, 5, 2, "ended"),
-        (5, at, 1, 99, "no such media"),
-        (6, T0 + dt.timedelta(seconds=179), 4, 3, "one second short"),
-        (7, T0 + dt.timedelta(seconds=180, microseconds=999), 4, 3, "exactly 180 s after truncation"),
-        (8, at, 8, 4, None),
-        (9, at, 99, 4, "unknown sender"),
-        (10, at, 5, 5, "empty mode needs a subscription, which user 5 has"),
-        (11, at, 4, 5, "empty mode and no subscription"),
-        (12, T0 + dt.timedelta(seconds=89), 8, 6, "subscribed 59 s before"),
-        (13, None, 8, 4, "no time"),
-        (14, at, 8, 4, "x" * 129),
-        (15, at, 8, 4, "é" * 128),
+        (1, at, 16, 22, "ok: follows for three days"),
+        (2, at, 17, 22, "follows another streamer"),
+        (3, at, 12, 22, "streamer in own follow-only chat"),
+        (4, at, 15, 26, "ended"),
+        (5, at, 11, 99, "no such media"),
+        (6, T0 + dt.timedelta(seconds=239), 17, 23, "one second short"),
+        (7, T0 + dt.timedelta(seconds=240, microseconds=999), 17, 23, "exactly 240 s after truncation"),
+        (8, at, 14, 24, None),
+        (9, at, 99, 24, "unknown sender"),
+        (10, at, 15, 25, "empty mode needs a subscription, which user 15 has"),
+        (11, at, 16, 25, "empty mode and no subscription"),
+        (12, T0 + dt.timedelta(seconds=54), 15, 21, "subscribed 44 s before"),
+        (13, None, 14, 24, "no time"),
+        (14, at, 14, 24, "x" * 129),
+        (15, at, 14, 24, "é" * 128),
     ])
-    assert got[1] == ("ok", 5)
+    assert got[1] == ("ok", 41)
     assert got[2][0] == "not_follower" and got[3][0] == "not_follower"
     assert got[4][0] == "ended" and got[5][0] == "unknown_media"
-    assert got[6][0] == "too_recent" and got[7] == ("ok", 6)
+    assert got[6][0] == "too_recent" and got[7] == ("ok", 42)
     assert got[8][0] == "invalid" and got[9][0] == "invalid"
-    assert got[10] == ("ok", 7) and got[11][0] == "not_subscriber"
+    assert got[10] == ("ok", 43) and got[11][0] == "not_subscriber"
     assert got[12][0] == "too_recent"
     assert got[13][0] == "invalid" and got[14][0] == "invalid"
     # 128 two-byte characters are 256 bytes: allowed by the rules, too long to store.
@@ -91,7 +91,7 @@ def _brute_like(word: str, title: str) -> bool:
 
 
 def test_search_patterns_match_brute_force(spark):
-    titles = ["My new game", "WORST GAME EVER", "100% fun_run", "back\\slash", "Ünïcode Straße", "ab", "a",
+    titles = ["A calm gameboard", "GAME of wool", "100% fun_run", "back\\slash", "Ünïcode Straße", "ab", "a",
               "the thing", "  padded  "]
     words = ["game", "GAME", "wo", "", "%", "_", "__", "100\\%", "fun\\_r", "fun_r", "back\\\\s",
              "\\a", "x\\", "straße", "ÜNÏ", "a%b", "th_ng", " padded", "zz", "t"]
