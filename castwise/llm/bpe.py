@@ -121,14 +121,17 @@ class Encoder:
 
     def __init__(self, lines: list[bytes]):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = dict(zip(self.ranks.values(), self.ranks, strict=True))
-        tokens = list(self.ranks)
+        tokens, ids = list(self.ranks), list(self.ranks.values())
         ends = np.cumsum([len(t) for t in tokens])
-        data = np.frombuffer(b"".join(tokens), np.uint8)
-        hashes = hash_spans(data, np.r_[0, ends[:-1]], ends)
+        starts = np.r_[0, ends[:-1]]
+        # Where each id's bytes are, for decoding.
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.token_start, self.token_size = np.zeros((2, max(ids) + 1), np.int64)
+        self.token_start[ids], self.token_size[ids] = starts, ends - starts
+        hashes = hash_spans(self.token_bytes, starts, ends)
         self.whole = PerfectHash(hashes)
         self.slot_rank = np.zeros(len(tokens), np.int64)
-        self.slot_rank[self.whole.find(hashes)] = list(self.ranks.values())
+        self.slot_rank[self.whole.find(hashes)] = ids
         self.merged: dict[bytes, list[int]] = {}
         self.older: dict[bytes, list[int]] = {}
 
@@ -199,8 +202,12 @@ class Encoder:
         upto = np.r_[0, stops]
         return out, upto[np.searchsorted(starts, offsets)]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of consecutive texts' ids, and the offset of each text's bytes."""
+        sizes = self.token_size[ids]
+        upto = np.r_[0, np.cumsum(sizes)]
+        at = np.repeat(self.token_start[ids] - upto[:-1], sizes) + np.arange(upto[-1])
+        return self.token_bytes[at], upto[offsets]
 
 
 def default_ranks() -> str:
@@ -241,12 +248,16 @@ def decode(tokens: DataFrame, rank_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(rank_file)
         for batch in batches:
-            column = batch.column("ids")
             for at in range(0, batch.num_rows, 256):
-                texts = [encoder.decode(i or ()) for i in column[at:at + 256].to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(n)[at:at + 256] for n in names), pa.array(texts, pa.binary())],
-                    names=[*names, "bytes"])
+                part = batch.slice(at, 256)
+                lists = part.column("ids")
+                # Null lists have no ids.
+                upto = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]
+                data, offsets = encoder.decode(lists.flatten().to_numpy(), upto)
+                texts = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(part), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), texts.cast(pa.binary())],
+                                                 names=[*names, "bytes"])
 
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + ["bytes binary"])
     return tokens.mapInArrow(run, schema)
