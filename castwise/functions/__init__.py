@@ -2,7 +2,6 @@
 
 from castwise.functions.columns import fold, like_pattern, row_key, trunc_seconds
 from castwise.functions.ordering import carry_forward, dense_ids, latest_per_key
-from castwise.functions.joins import maybe_broadcast
 
 __all__ = ["fold", "like_pattern", "row_key", "trunc_seconds", "carry_forward", "dense_ids",
-           "latest_per_key", "maybe_broadcast"]
+           "latest_per_key"]

@@ -26,9 +26,13 @@ def commands(action_log: DataFrame, *kinds: str) -> DataFrame:
 
 
 def known_ids(table: DataFrame, column: str = "id", alias: str = "_known") -> DataFrame:
-    """Distinct non-null ids of a table with a true flag column, for left-join lookups."""
+    """Non-null ids of a table with a true flag column, for left-join lookups.
+
+    The ids must be unique. No ``distinct`` makes them so, because adaptive execution splits the hot
+    keys of a join only if both sides come straight from a shuffle.
+    """
     return (table.where(F.col(column).isNotNull()).select(F.col(column).alias(f"{alias}_id"))
-            .distinct().withColumn(alias, F.lit(True)))
+            .withColumn(alias, F.lit(True)))
 
 
 def with_flag(df: DataFrame, key: str, ids: DataFrame, flag: str) -> DataFrame:

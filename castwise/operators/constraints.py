@@ -102,7 +102,8 @@ def orphans(tables: dict[str, DataFrame], ref) -> DataFrame:
     folded = (ref.table, ref.column) in CASE_FOLDED_KEYS
     value = fold(ref.column) if folded else F.col(ref.column)
     pval = fold(ref.parent_column) if folded else F.col(ref.parent_column)
-    keys = parent.select(pval.alias("_p")).where(F.col("_p").isNotNull()).distinct()
+    # Repeated parents do not matter to an anti join, and without an aggregate hot keys can be split.
+    keys = parent.select(pval.alias("_p")).where(F.col("_p").isNotNull())
     c = child.where(F.col(ref.column).isNotNull()).select(
         _key(ref.table).alias("row_key"), value.alias("_v"), F.col(ref.column).alias("value"))
     return c.join(keys, c["_v"] == keys["_p"], "left_anti").drop("_v")

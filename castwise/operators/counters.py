@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castwise.functions import latest_per_key
 from castwise.operators import follows, watching
 
 CHANGE_COLUMNS = ["seq", "counter", "actor_id", "old_id", "new_id"]
@@ -25,6 +26,47 @@ def effective_changes(action_log: DataFrame, app_user: DataFrame, media: DataFra
     return w.select(*CHANGE_COLUMNS).unionByName(f.select(*CHANGE_COLUMNS))
 
 
+def stored_counters(app_user: DataFrame, media: DataFrame) -> DataFrame:
+    """Both stored counters as one table: counter, id, stored."""
+    return media.select(F.lit("viewers").alias("counter"), "id", F.col("viewers").alias("stored")).unionByName(
+        app_user.select(F.lit("followers").alias("counter"), "id", F.col("followers").alias("stored")))
+
+
+# A move says what a command means against the stored tables if no later one follows: which id loses
+# one (old_id) and which gains one (new_id). Its key is an account (watch) or a pair (follow).
+MOVE_KEY = ["counter", "key_a", "key_b"]
+
+
+def watch_moves(applied: DataFrame) -> DataFrame:
+    return applied.select(F.lit("viewers").alias("counter"), F.col("actor_id").alias("key_a"),
+                          F.lit(None).cast("long").alias("key_b"), "seq", F.col("stored_id").alias("old_id"), "new_id")
+
+
+def follow_moves(applied: DataFrame) -> DataFrame:
+    return applied.select(F.lit("followers").alias("counter"), F.col("follower_id").alias("key_a"),
+                          F.col("streamer_id").alias("key_b"), "seq",
+                          F.when(F.col("initial") & ~F.col("is_follow"), F.col("streamer_id")).alias("old_id"),
+                          F.when(~F.col("initial") & F.col("is_follow"), F.col("streamer_id")).alias("new_id"))
+
+
+def last_moves(moves: DataFrame) -> DataFrame:
+    """The move of highest seq per key."""
+    return latest_per_key(moves, MOVE_KEY, "seq", ["seq", "old_id", "new_id"])
+
+
+def touched_ids(moves: DataFrame) -> DataFrame:
+    """Ids whose counter a command moved at some time, even if it moved back later."""
+    return (watching.deltas(moves.where(~F.col("old_id").eqNullSafe(F.col("new_id"))))
+            .select("counter", "id").distinct())
+
+
+def current_counters(last: DataFrame, touched: DataFrame, stored: DataFrame) -> DataFrame:
+    """counter, id and value of each touched id that exists."""
+    net = watching.deltas(last).groupBy("counter", "id").agg(F.sum("delta").alias("_net"))
+    return (touched.join(stored, ["counter", "id"]).join(net, ["counter", "id"], "left")
+            .select("counter", "id", (F.col("stored") + F.coalesce("_net", F.lit(0))).cast("long").alias("value")))
+
+
 def actual_viewers(app_user: DataFrame) -> DataFrame:
     return (app_user.where(F.col("watching_id").isNotNull())
             .groupBy(F.col("watching_id").alias("id")).agg(F.count(F.lit(1)).alias("actual")))

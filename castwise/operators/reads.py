@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from castwise.functions import fold, maybe_broadcast
+from castwise.functions import fold
 
 TOP_K = 10
 
 
 def _category_sums(media: DataFrame, category: DataFrame) -> DataFrame:
     sums = media.groupBy("category_id").agg(F.sum("viewers").alias("views"))
-    cat = maybe_broadcast(category.select("id", "name"))
+    cat = category.select("id", "name")
     return cat.join(sums, cat["id"] == sums["category_id"], "inner").select(
         cat["id"], cat["name"], sums["views"].cast("long").alias("views"))
 
@@ -60,7 +60,7 @@ def _online_watching(app_user: DataFrame, media: DataFrame, category: DataFrame)
               .select(F.col("id").alias("friend_id"), F.col("username").alias("friend_username"),
                       F.col("watching_id")))
     streamers = app_user.select(F.col("id").alias("s_id"), F.col("username").alias("watching_username"))
-    cat = maybe_broadcast(category.select(F.col("id").alias("c_id"), F.col("name").alias("category_name")))
+    cat = category.select(F.col("id").alias("c_id"), F.col("name").alias("category_name"))
     m = media.select(F.col("id").alias("live_id"), "streamer_id", "category_id")
     return (online.join(m, online["watching_id"] == m["live_id"])
             .join(streamers, F.col("streamer_id") == F.col("s_id"))
@@ -115,7 +115,7 @@ def _top_media_per_category(media: DataFrame, category: DataFrame) -> DataFrame:
     top = media.groupBy("category_id").agg(F.max_by(
         F.struct(F.col("id"), F.col("title"), F.col("end")),
         F.struct(F.col("viewers"), -F.col("id"))).alias("t"))
-    cat = maybe_broadcast(category.select(F.col("id").alias("c_id"), F.col("name").alias("category_name")))
+    cat = category.select(F.col("id").alias("c_id"), F.col("name").alias("category_name"))
     return top.join(cat, top["category_id"] == cat["c_id"]).select(
         "category_id", "category_name", F.col("t.id").alias("media_id"),
         F.col("t.title").alias("title"), F.col("t.end").alias("end"))

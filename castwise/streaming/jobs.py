@@ -8,14 +8,11 @@ data available at start is processed (``availableNow``) and returns its result t
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castwise.functions import latest_per_key
-from castwise.operators import chat, follows, friends, reads, watching
-from castwise.operators.actions import dedupe_actions
+from castwise.operators import chat, counters, follows, friends, reads, watching
 from castwise.schema import TABLES
 from castwise.session import new_run_dir
 from castwise.sources import read_table, table_path
@@ -24,11 +21,12 @@ from castwise.streaming.state import BatchState, read_sink, write_batch_output
 
 
 def action_stream(spark: SparkSession, folder: str, kinds: list[str] | None = None,
-                  files_per_trigger: int | None = None) -> DataFrame:
+                  files_per_trigger: int | None = None, deduplicate: bool = True) -> DataFrame:
     """The action log as a stream, in file order, one row per seq.
 
-    Deduplication keeps every seen seq in the state store (RocksDB), so a copy is dropped
-    however late it comes; no watermark is used because lateness is not bounded.
+    Deduplication keeps every seen seq (and nothing else) in the state store, so a copy is dropped
+    however late it comes; no watermark is used because lateness is not bounded. Jobs that a
+    repeated command does not change go without it.
     """
     reader = spark.readStream.schema(TABLES["action_log"])
     if files_per_trigger:
@@ -37,7 +35,7 @@ def action_stream(spark: SparkSession, folder: str, kinds: list[str] | None = No
     df = conform(reader.parquet(table_path(folder, "action_log") + "*"), "action_log")
     if kinds:
         df = df.where(F.col("kind").isin(*kinds))
-    return dedupe_actions(df)
+    return df.dropDuplicates(["seq"]) if deduplicate else df
 
 
 def _run(stream: DataFrame, work: str, process, trigger: dict | None = None) -> None:
@@ -60,103 +58,61 @@ def stream_dedupe_actions(spark: SparkSession, folder: str, work: str | None = N
 
 
 COUNTER_STATE = {
-    "contributions": "counter string, key_a bigint, key_b bigint, id bigint, net bigint",
-    "category_views": "id bigint, name string, views bigint",
+    "last": "counter string, key_a bigint, key_b bigint, seq bigint, old_id bigint, new_id bigint",
+    "touched": "counter string, id bigint",
+    "counters": "counter string, id bigint, value bigint",
 }
-
-
-def _stored_counters(app_user: DataFrame, media: DataFrame) -> DataFrame:
-    return media.select(F.lit("viewers").alias("counter"), "id", F.col("viewers").alias("stored")).unionByName(
-        app_user.select(F.lit("followers").alias("counter"), "id", F.col("followers").alias("stored")))
-
-
-def _history(spark: SparkSession, work: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Commands of all batches up to this one (each batch's rows are kept under its id)."""
-    write_batch_output(batch, work, "history", batch_id)
-    return (spark.read.parquet(f"{work}/sink/history")
-            .where(F.col("batch_id") <= batch_id).drop("batch_id"))
+CATEGORY_STATE = COUNTER_STATE | {"category_views": "id bigint, name string, views bigint"}
 
 
 def _counter_stream(spark: SparkSession, folder: str, work: str, kinds: list[str],
-                    files_per_trigger: int | None) -> BatchState:
+                    files_per_trigger: int | None, by_category: bool = False) -> BatchState:
     """Counters from watch (and follow) commands, whatever order the commands arrive in.
 
-    A command's effect depends on the earlier commands of its account (watch) or pair
-    (follow), which may arrive later. So each batch recomputes, for the accounts and pairs
-    it touches, their whole contribution (net change per counter id) from all their
-    commands so far, and replaces the contribution they had; counters are the stored values
-    plus the sum of contributions.
+    Only the command of highest seq decides where an account (watch) or a pair (follow) ends up. So
+    the state is that command per account or pair, and the ids that any command touched; no
+    command is read again in a later batch, and a copy delivered later changes nothing.
     """
     users, media, fu, category = (read_table(spark, folder, n)
                                   for n in ("app_user", "media", "follow_user", "category"))
-    state = BatchState(spark, work, COUNTER_STATE)
-    edges_path = f"{work}/snapshot_edges"
-    if "follow" in kinds:
-        # The snapshot's distinct edges, computed once rather than in every batch.
-        follows.existing_edges(fu).write.mode("overwrite").parquet(edges_path)
-    stored = _stored_counters(users, media)
+    state = BatchState(spark, work, CATEGORY_STATE if by_category else COUNTER_STATE)
+    stored = counters.stored_counters(users, media)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        st = state.read(batch_id)
-        history = _history(spark, work, batch, batch_id)
-        fresh = []
-        actors = batch.where(F.col("kind") == "watch").select(F.col("actor_id").alias("_k")).distinct()
-        hw = history.join(actors, history["actor_id"] == actors["_k"], "left_semi")
-        eff_w = watching.effective_watch_changes(watching.applied_watch_changes(hw, users, media))
-        fresh.append(watching.deltas(eff_w, keep=["actor_id"]).select(
-            "counter", F.col("actor_id").alias("key_a"), F.lit(None).cast("long").alias("key_b"), "id", "delta"))
-        touched = actors.select(F.lit("viewers").alias("_c"), F.col("_k").alias("_a"),
-                                F.lit(None).cast("long").alias("_b"))
+        moves = counters.watch_moves(watching.applied_watch_changes(batch, users, media))
         if "follow" in kinds:
-            pairs = (batch.where(F.col("kind").isin("follow", "unfollow"))
-                     .select(F.col("actor_id").alias("_a"), F.col("target_user_id").alias("_b")).distinct())
-            hf = history.join(pairs, (history["actor_id"] == pairs["_a"])
-                              & (history["target_user_id"] == pairs["_b"]), "left_semi")
-            applied_f = follows.applied_follow_changes(hf, users, fu, edges=spark.read.parquet(edges_path))
-            eff_f = follows.effective_follow_changes(applied_f)
-            fresh.append(eff_f.select(F.lit("followers").alias("counter"), F.col("follower_id").alias("key_a"),
-                                      F.col("streamer_id").alias("key_b"), F.col("streamer_id").alias("id"),
-                                      F.when(F.col("is_follow"), 1).otherwise(-1).alias("delta")))
-            touched = touched.unionByName(pairs.select(F.lit("followers").alias("_c"), "_a", "_b"))
-        new_contrib = (reduce(lambda a, b: a.unionByName(b), fresh)
-                       .groupBy("counter", "key_a", "key_b", "id").agg(F.sum("delta").cast("long").alias("net")))
-        c = st["contributions"]
-        kept = c.join(touched, (c["counter"] == touched["_c"]) & (c["key_a"] == touched["_a"])
-                      & c["key_b"].eqNullSafe(touched["_b"]), "left_anti")
-        state.write(batch_id, {"contributions": kept.unionByName(new_contrib)}, commit=False)
-        # Category totals from the contributions just written, then the version is committed.
-        contrib = spark.read.parquet(state.path(batch_id, "contributions"))
-        now = _counter_values(contrib, stored).where(F.col("counter") == "viewers")
-        v = now.select(F.col("id").alias("_m"), F.col("value").alias("_v"))
-        media_now = (media.join(v, media["id"] == v["_m"], "left")
-                     .withColumn("viewers", F.coalesce("_v", "viewers")).drop("_m", "_v"))
-        state.write(batch_id, {"category_views": reads.category_viewers(media_now, category)})
-
-    _run(action_stream(spark, folder, kinds, files_per_trigger), work, process)
+            moves = moves.unionByName(counters.follow_moves(follows.applied_follow_changes(batch, users, fu)))
+        # Written first, so the batch itself is computed once.
+        moves = state.put(batch_id, "moves", moves)
+        before = state.read(batch_id)
+        last = state.put(batch_id, "last", counters.last_moves(before["last"].unionByName(moves)))
+        touched = state.put(batch_id, "touched",
+                            before["touched"].unionByName(counters.touched_ids(moves)).distinct())
+        now = state.put(batch_id, "counters", counters.current_counters(last, touched, stored))
+        if by_category:
+            v = now.where("counter = 'viewers'").select(F.col("id").alias("_m"), F.col("value").alias("_v"))
+            media_now = (media.join(v, media["id"] == v["_m"], "left")
+                         .withColumn("viewers", F.coalesce("_v", "viewers")).drop("_m", "_v"))
+            state.put(batch_id, "category_views", reads.category_viewers(media_now, category))
+        state.commit(batch_id)
+
+    _run(action_stream(spark, folder, kinds, files_per_trigger, deduplicate=False), work, process)
     return state
 
 
-def _counter_values(contributions: DataFrame, stored: DataFrame) -> DataFrame:
-    """Stored value plus all contributions, per counter id that any change touched."""
-    net = contributions.groupBy("counter", "id").agg(F.sum("net").alias("_net"))
-    return net.join(stored, ["counter", "id"]).select(
-        "counter", "id", (F.col("stored") + F.col("_net")).cast("long").alias("value"))
-
-
 def stream_counters(spark: SparkSession, folder: str, work: str | None = None,
                     files_per_trigger: int | None = None) -> DataFrame:
     """Viewer and follower counters kept current from watch, follow and unfollow commands."""
     work = work or new_run_dir(spark, "stream_counters")
-    state = _counter_stream(spark, folder, work, ["watch", "follow", "unfollow"], files_per_trigger)
-    users, media = read_table(spark, folder, "app_user"), read_table(spark, folder, "media")
-    return _counter_values(state.final()["contributions"], _stored_counters(users, media))
+    return _counter_stream(spark, folder, work, ["watch", "follow", "unfollow"],
+                           files_per_trigger).final()["counters"]
 
 
 def stream_category_viewers(spark: SparkSession, folder: str, work: str | None = None,
                             files_per_trigger: int | None = None) -> DataFrame:
     """Per-category viewer totals kept current from watch commands."""
     work = work or new_run_dir(spark, "stream_category_viewers")
-    state = _counter_stream(spark, folder, work, ["watch"], files_per_trigger)
+    state = _counter_stream(spark, folder, work, ["watch"], files_per_trigger, by_category=True)
     if state.latest_before(1 << 62) is None:
         return reads.category_viewers(read_table(spark, folder, "media"), read_table(spark, folder, "category"))
     return state.final()["category_views"]
@@ -197,6 +153,7 @@ def stream_chat_messages(spark: SparkSession, folder: str, work: str) -> DataFra
 
 CHECKED = ("seq bigint, sender_id bigint, receiver_id bigint, lo bigint, hi bigint, _valid boolean, "
            "_exists boolean, _alive boolean")
+PAIR_STATE = {"pairs": "lo bigint, hi bigint, _first bigint"}
 
 
 def stream_friend_requests(spark: SparkSession, folder: str, work: str | None = None,
@@ -209,7 +166,7 @@ def stream_friend_requests(spark: SparkSession, folder: str, work: str | None =
     """
     work = work or new_run_dir(spark, "stream_friend_requests")
     friend, users = (read_table(spark, folder, n) for n in ("friend", "app_user"))
-    state = BatchState(spark, work, {"pairs": "lo bigint, hi bigint, _first bigint"})
+    state = BatchState(spark, work, PAIR_STATE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         checked = friends.check_requests(friends.friend_requests(batch), friend, users)
@@ -223,6 +180,13 @@ def stream_friend_requests(spark: SparkSession, folder: str, work: str | None =
     return friends.decide_requests(read_sink(spark, work, "requests", CHECKED), state.final()["pairs"])
 
 
+def stream_friends(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """The friend table after a stream_friend_requests run: stored rows plus created ones."""
+    state = BatchState(spark, work, PAIR_STATE)
+    decided = friends.decide_requests(read_sink(spark, work, "requests", CHECKED), state.final()["pairs"])
+    return read_table(spark, folder, "friend").unionByName(friends.created_requests(decided))
+
+
 ENDED_SCHEMA = ("media_id bigint, end timestamp_ntz, published boolean, detached bigint, viewers bigint, "
                 "seq bigint")
 
@@ -264,3 +228,9 @@ def stream_end_live(spark: SparkSession, folder: str, work: str | None = None,
 
     _run(action_stream(spark, folder, ["end_live"], files_per_trigger), work, process)
     return state.final()["ended"].drop("seq")
+
+
+def stream_ended_tables(spark: SparkSession, folder: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """The media and app_user tables after a stream_end_live run."""
+    ended = BatchState(spark, work, {"ended": ENDED_SCHEMA}).final()["ended"]
+    return watching.apply_end_live(ended, read_table(spark, folder, "media"), read_table(spark, folder, "app_user"))

@@ -58,20 +58,25 @@ class BatchState:
                 out[name] = self.spark.read.schema(schema).parquet(f"{self._version(v)}/{name}")
         return out
 
-    def path(self, batch_id: int, name: str) -> str:
-        return f"{self._version(batch_id)}/{name}"
-
-    def write(self, batch_id: int, tables: dict[str, DataFrame], commit: bool = True) -> None:
-        """Write tables of version ``batch_id``; with ``commit`` the version is complete."""
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.path(batch_id, name))
-        if not commit:
-            return
+    def put(self, batch_id: int, name: str, df: DataFrame) -> DataFrame:
+        """Write one table of version ``batch_id`` and return it as stored."""
+        path = f"{self._version(batch_id)}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def commit(self, batch_id: int) -> None:
+        """Mark version ``batch_id`` as complete."""
         marker = self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1)
         marker.write.mode("overwrite").parquet(f"{self._version(batch_id)}/{COMMITTED}")
         # Appended, never overwritten, so a stop in the middle cannot lose the pointer.
         marker.write.mode("append").parquet(f"{self.root}/state/latest")
 
+    def write(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
+        """Write all tables of version ``batch_id`` and mark it as complete."""
+        for name, df in tables.items():
+            self.put(batch_id, name, df)
+        self.commit(batch_id)
+
     def final(self) -> dict[str, DataFrame]:
         """The newest committed state."""
         return self.read((self._pointer() or 0) + 1)

@@ -3,6 +3,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from castwise.operators import reads as ops
@@ -10,6 +11,7 @@ from castwise.plans import commands
 from castwise.sources import read_table
 from castwise.schema import TABLES
 from castwise.streaming import jobs
+from castwise.streaming.state import BatchState
 from tests.helpers import rows
 
 
@@ -81,3 +83,40 @@ def test_restart_resumes_without_repeats(spark, folder, name):
     got = rows(getattr(jobs, name)(spark, src, work=work, files_per_trigger=1))
     want = BATCH[name](spark, folder)
     assert sorted(got) == sorted(want)
+
+
+def test_tables_after_a_stream_equal_batch_tables(spark, folder):
+    src = _stream_copy(folder, parts=2)
+    table = lambda name: read_table(spark, folder, name)
+    work = tempfile.mkdtemp(prefix="castwise-work-")
+    decided = jobs.stream_friend_requests(spark, src, work=work, files_per_trigger=1)
+    created = decided.where("created").count()
+    friends = jobs.stream_friends(spark, src, work)
+    assert created and friends.count() == table("friend").count() + created
+
+    work = tempfile.mkdtemp(prefix="castwise-work-")
+    ended = jobs.stream_end_live(spark, src, work=work, files_per_trigger=1)
+    media, users = jobs.stream_ended_tables(spark, src, work)
+    assert media.count() == table("media").count() and users.count() == table("app_user").count()
+    assert rows(media.join(ended, media["id"] == ended["media_id"]).select(
+        "media_id", media["end"], media["published"], media["viewers"])) == rows(
+        ended.select("media_id", "end", "published", "viewers"))
+    assert users.join(ended, users["watching_id"] == ended["media_id"]).count() == 0
+
+
+def test_a_batch_that_failed_halfway_is_done_again(spark, folder, monkeypatch):
+    src = _stream_copy(folder, parts=3)
+    work = tempfile.mkdtemp(prefix="castwise-work-")
+    commit = BatchState.commit
+
+    def fail(self, batch_id):
+        if batch_id == 1:
+            raise OSError("made up for the test")
+        commit(self, batch_id)
+
+    monkeypatch.setattr(BatchState, "commit", fail)
+    with pytest.raises(StreamingQueryException):
+        jobs.stream_counters(spark, src, work=work, files_per_trigger=1)
+    monkeypatch.undo()
+    assert sorted(rows(jobs.stream_counters(spark, src, work=work, files_per_trigger=1))) == _counters_from_batch(
+        spark, folder)
