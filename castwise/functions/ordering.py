@@ -17,23 +17,27 @@ RANGE_WIDTH = 1 << 22
 
 
 def carry_forward(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                  include_self: bool = False, width: int = RANGE_WIDTH) -> DataFrame:
+                  include_self: bool = False, width: int = RANGE_WIDTH, ranges: Column | None = None,
+                  backward: bool = False) -> DataFrame:
     """Add ``out``: the last non-null ``value`` among the earlier rows of the same key.
 
     Rows are ordered by the unique column ``order``. With ``include_self`` the row's own
     value counts too. ``value`` may be a struct, so several fields travel together; a
-    null struct means "nothing to carry". Null keys form their own group.
+    null struct means "nothing to carry". Null keys form their own group. ``backward`` takes the
+    first non-null value among the later rows instead. An ``order`` that is not a number needs
+    ``ranges``, a number that never falls as ``order`` grows.
     """
     bucket = "_cf_bucket"
-    d = df.withColumn(bucket, F.floor(F.col(order) / F.lit(width)))
+    direction, nearest = (F.desc, F.min_by) if backward else (F.asc, F.max_by)
+    d = df.withColumn(bucket, F.floor(F.col(order) / F.lit(width)) if ranges is None else ranges)
     upper = 0 if include_self else -1
-    inside = (Window.partitionBy(*keys, bucket).orderBy(order)
+    inside = (Window.partitionBy(*keys, bucket).orderBy(direction(order))
               .rowsBetween(Window.unboundedPreceding, upper))
     d = d.withColumn("_cf_inside", F.last(value, ignorenulls=True).over(inside))
     summary = (d.groupBy(*keys, bucket)
-               .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order)))
+               .agg(nearest(value, F.when(F.col(value).isNotNull(), F.col(order)))
                     .alias("_cf_last")))
-    before = (Window.partitionBy(*keys).orderBy(bucket)
+    before = (Window.partitionBy(*keys).orderBy(direction(bucket))
               .rowsBetween(Window.unboundedPreceding, -1))
     summary = summary.select(
         *[F.col(k).alias(f"_cf_k_{k}") for k in keys], F.col(bucket).alias("_cf_b"),

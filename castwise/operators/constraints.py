@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castwise.functions import fold, row_key
@@ -33,38 +33,41 @@ def _key(table: str):
     return row_key(*ROW_KEY_COLUMNS[table])
 
 
-def _flagged(df: DataFrame, table: str, rule: str, tests: list[tuple[str, object]]) -> DataFrame:
-    """One pass over a table: each (column, failing condition) pair yields a violation row."""
-    names = F.array(*[F.when(cond, F.lit(col)) for col, cond in tests])
-    return (df.select(_key(table).alias("row_key"), F.explode(F.array_compact(names)).alias("column_name"))
-            .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "column_name", "row_key"))
+def row_tests(table: str) -> list[tuple[str, str, Column]]:
+    """(rule, column, failing condition) of every rule that a row can break by itself."""
+    tests = [("not_null", c, F.col(c).isNull()) for c in NOT_NULL.get(table, [])]
+    tests += [("enum", c, F.col(c).isNotNull() & ~fold(c).isin(*allowed))
+              for (t, c), allowed in ENUMS.items() if t == table]
+    sizes = {"chars": F.char_length, "bytes": F.octet_length}
+    return tests + [("length", lim.column, sizes[lim.unit](lim.column) > lim.size)
+                    for lim in LIMITS if lim.table == table]
 
 
-def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
-    frames = [_flagged(tables[t], t, "not_null", [(c, F.col(c).isNull()) for c in cols])
-              for t, cols in NOT_NULL.items() if t in tables]
+def _check_rows(tables: dict[str, DataFrame], rule: str) -> DataFrame:
+    """Violations of one rule, found in one pass over each table."""
+    frames = []
+    for t, df in tables.items():
+        failing = [F.when(cond, F.lit(c)) for r, c, cond in (row_tests(t) if t in PRIMARY_KEYS else []) if r == rule]
+        if failing:
+            frames.append(df.select(_key(t).alias("row_key"),
+                                    F.explode(F.array_compact(F.array(*failing))).alias("column_name"))
+                          .select(F.lit(t).alias("table_name"), F.lit(rule).alias("rule"), "column_name", "row_key"))
     return _union(frames, next(iter(tables.values())).sparkSession)
 
 
+def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
+    return _check_rows(tables, "not_null")
+
+
 def check_enum(tables: dict[str, DataFrame]) -> DataFrame:
-    frames = []
-    for (t, c), allowed in ENUMS.items():
-        if t in tables:
-            bad = F.col(c).isNotNull() & ~fold(c).isin(*allowed)
-            frames.append(_flagged(tables[t], t, "enum", [(c, bad)]))
-    return _union(frames, next(iter(tables.values())).sparkSession)
+    return _check_rows(tables, "enum")
 
 
 def check_length(tables: dict[str, DataFrame]) -> DataFrame:
-    by_table: dict[str, list] = {}
-    for lim in LIMITS:
-        size = F.char_length(lim.column) if lim.unit == "chars" else F.octet_length(lim.column)
-        by_table.setdefault(lim.table, []).append((lim.column, size > lim.size))
-    frames = [_flagged(tables[t], t, "length", tests) for t, tests in by_table.items() if t in tables]
-    return _union(frames, next(iter(tables.values())).sparkSession)
+    return _check_rows(tables, "length")
 
 
-def _key_part(table: str, column: str):
+def key_part(table: str, column: str):
     return fold(column) if (table, column) in CASE_FOLDED_KEYS else F.col(column)
 
 
@@ -73,7 +76,7 @@ def check_primary_key(tables: dict[str, DataFrame]) -> DataFrame:
     for t, cols in PRIMARY_KEYS.items():
         if t not in tables:
             continue
-        parts = [_key_part(t, c).alias(c) for c in cols]
+        parts = [key_part(t, c).alias(c) for c in cols]
         complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
         dup = (tables[t].where(complete).groupBy(*parts).count().where(F.col("count") > 1))
         frames.append(dup.select(F.lit(t).alias("table_name"), F.lit("primary_key").alias("rule"),
