@@ -20,5 +20,5 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     rerun would number differently stay as they are.
     """
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
