@@ -1,7 +1,7 @@
 """Finding benchmark items inside documents by SimHash fingerprints.
 
 Items and documents are sets of five-word shingles with weights (how often each occurs), of words
-in lower case, split at punctuation. A document is compared by windows as long as the item.
+split at punctuation, whatever their case. A document is compared by windows as long as the item.
 A window can reach the least similarity only if enough of its shingles occur in the benchmark at
 all; those windows get a 64-bit SimHash. The fingerprints of the items are indexed by eight blocks
 of eight bits: if two fingerprints differ in at most ``RADIUS`` bits, some block differs in at most
@@ -20,7 +20,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castwise.llm.tables import read
@@ -121,6 +121,11 @@ def _blocks(items: DataFrame, size: int) -> Iterator[Benchmark]:
         yield Benchmark([r[0] for r in block], [r[1] for r in block])
 
 
+def _one_case(column: str) -> Column:
+    """Text in capitals of any script: unlike lower case, they make ß and SS alike, and both small sigmas."""
+    return F.upper(F.col(column))
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       block: int = ITEMS) -> DataFrame:
     """doc_id, item_id, similarity and first_word of every benchmark item found in a document.
@@ -129,7 +134,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     other columns are ignored.
     """
     schema = "doc_id bigint, item_id bigint, similarity double, first_word bigint"
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), _one_case(text_col).alias("text"))
     spark = docs.sparkSession
 
     def search(benchmark: Benchmark) -> DataFrame:
@@ -157,7 +162,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
 
         return texts.mapInArrow(run, schema)
 
-    queries = items.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL")
+    queries = items.select(F.col("item_id").cast("long"), _one_case("text").alias("text")).where("text IS NOT NULL")
     found = [search(b) for b in _blocks(queries, block)]
     return reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema)
 

@@ -116,6 +116,16 @@ def test_benchmark_items_are_found(spark, docs, texts, none):
     assert decontamination.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_in_capitals_are_found(spark):
+    item = "Die größte Brücke überquert den Fluß, où l'été éclaire ταχύς δρόμος ёлка"
+    docs = spark.createDataFrame([(1, f"before {item.upper()} after"), (2, item.lower()), (3, "other words " * 9)],
+                                 "doc_id bigint, text string")
+    for text in (item, item.upper()):
+        found = decontamination.benchmark_matches(
+            docs, spark.createDataFrame([(7, text)], "item_id bigint, text string")).collect()
+        assert {(r.doc_id, r.similarity) for r in found} == {(1, 1.0), (2, 1.0)}
+
+
 def test_encoding_matches_the_library_and_decodes(docs, texts, none):
     path = bpe.default_ranks()
     with open(path, "rb") as file:
