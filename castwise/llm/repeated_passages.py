@@ -5,6 +5,7 @@ twenty words, and at least one in every passage of ``LEAST`` words. They are sor
 cluster, once by the words from the anchor on and once by those before it, read backwards, and each is
 compared with its neighbours. A match is extended to the right and to the left of the anchor, and counts
 if it has ``LEAST`` words. Long passages have many anchors; their matches overlap and are merged.
+Where neighbours can't rule out that a further document shares more, all windows are compared by hash.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from castwise.llm.anchors import each_text, shared_anchors
 from castwise.llm.tables import read, staged
-from castwise.llm.words import Words, shingle_hashes
+from castwise.llm.words import Words, shingle_hashes, split_words, text_blocks
 
 LEAST = 50
 GRAM = 8
@@ -45,56 +46,138 @@ def _common(one: bytes, other: bytes) -> int:
     return int(differ.argmax()) if differ.any() else n
 
 
-def matches(rows: list[tuple[bool, bytes, bytes, int, int]]) -> Iterator[tuple[int, int, int]]:
-    """(doc, first word, end) of the suffixes in ``rows`` that share a passage with a neighbour.
+def compare(rows: list[tuple[bool, bytes, bytes, int, int]]) -> tuple[set[tuple[int, int, int]], list[int]]:
+    """Passages that suffixes share with a neighbour, as (doc, first word, end), and the reach of each suffix.
 
-    The neighbours of a suffix are the nearest ones of another document on either side.
+    The neighbours of a suffix are the nearest ones of another document on either side. Its reach is the
+    most words from its start that any other document shares; ``LEAST`` if a neighbour may be outside ``rows``.
     """
+    found, reach = set(), [0] * len(rows)
     for turned in (False, True):
         other = last = None
-        for row in reversed(rows) if turned else rows:
-            beside = last is not None and last[3] != row[3]
+        for i in range(len(rows))[::-1 if turned else 1]:
+            row = rows[i]
+            beside = last is not None and rows[last][3] != row[3]
             if beside:
                 other = last
-            last = row
+            last = i
+            if other is None:
+                reach[i] = LEAST
             # On the way back, pairs that stand side by side are known.
-            if other and other[3] != row[3] and other[0] == row[0] and not (turned and beside):
-                ahead, behind = _common(row[1], other[1]), _common(row[2], other[2])
+            elif rows[other][0] == row[0] and not (turned and beside):
+                ahead, behind = _common(row[1], rows[other][1]), _common(row[2], rows[other][2])
+                reach[i] = max(reach[i], ahead)
+                if beside:
+                    reach[other] = max(reach[other], ahead)
                 if ahead + behind >= LEAST:
                     left, right = (ahead, behind) if row[0] else (behind, ahead)
-                    yield from ((doc, at - left, at + right) for *_, doc, at in (row, other))
+                    found.update((doc, at - left, at + right) for *_, doc, at in (row, rows[other]))
+    return found, reach
+
+
+_COMPARED = {"doc_id": "bigint", "start": "bigint", "end": "bigint", "edge": "bigint", "backwards": "boolean",
+             "first": "binary", "second": "binary", "anchor": "bigint", "reach": "bigint"}
+_KINDS = {"bigint": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches within a sorted partition, and its first and last suffix for the partitions beside it."""
+    """Matches within a sorted partition, the reach of each suffix, and the first and last suffix for the
+    partitions beside it."""
     part, last, ends = TaskContext.get().partitionId(), None, []
-    names = ["doc_id", "start", "end", "edge", "backwards", "first", "second"]
-    kinds = [*[pa.int64()] * 4, pa.bool_(), pa.binary(), pa.binary()]
 
-    def made(rows: list[tuple]) -> pa.RecordBatch:
+    def made(size: int, **columns: list | np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
+            [pa.array(columns[c], _KINDS[k]) if c in columns else pa.nulls(size, _KINDS[k])
+             for c, k in _COMPARED.items()], names=list(_COMPARED))
 
     for batch in batches:
         rows = list(zip(*(batch.column(c).to_pylist() for c in range(5)), strict=True))
         if rows:
             ends = ends or [rows[0]]
-            found = set(matches(([last] if last else []) + rows))
+            rows = ([last] if last else []) + rows
+            found, reach = compare(rows)
             last = rows[-1]
             if found:
-                yield made([(*f, None, None, None, None) for f in found])
+                docs, starts, stops = zip(*found, strict=True)
+                yield made(len(found), doc_id=docs, start=starts, end=stops)
+            backwards, first, second, docs, at = zip(*rows, strict=True)
+            heads = b"".join((s if b else f)[:8 * GRAM] for b, f, s in zip(backwards, first, second, strict=True))
+            anchors = shingle_hashes(np.frombuffer(heads, np.uint64), GRAM)[::GRAM].view(np.int64)
+            yield made(len(rows), doc_id=docs, start=at, backwards=backwards, anchor=anchors, reach=reach)
     if last:
-        yield made([(doc, at, None, 2 * part + i, backwards, first, second)
-                    for i, (backwards, first, second, doc, at) in enumerate([*ends, last])])
+        backwards, first, second, docs, at = zip(*ends, last, strict=True)
+        yield made(2, doc_id=docs, start=at, edge=[2 * part, 2 * part + 1], backwards=backwards, first=first,
+                   second=second)
 
 
 def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = [r for b in batches for r in zip(*(b.column(c).to_pylist() for c in range(5)), strict=True)]
-    found = list(matches(rows))
+    found = list(compare(rows)[0])
     yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)],
                                      names=["doc_id", "start", "end"])
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """doc_id and ``spans``: its spans in order, with those that overlap or touch made one."""
+    # A document's spans are no more than its words.
+    sets = spans.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return sets.select("doc_id", F.expr("""
+        aggregate(spans, cast(array() AS array<struct<start: bigint, end: bigint>>), (done, s) ->
+            if(size(done) > 0 AND element_at(done, -1).end >= s.start,
+               concat(slice(done, 1, size(done) - 1), array(named_struct(
+                   'start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, s.end)))),
+               concat(done, array(s))))""").alias("spans"))
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of every window of ``LEAST`` words inside the spans of each text, and whether it is known.
+
+    Of equal known windows of a text one is enough.
+    """
+    for batch in batches:
+        for at in range(batch.num_rows):
+            for _, _, data, offsets in text_blocks(batch.column("text")[at:at + 1]):
+                hashes = shingle_hashes(split_words(data, offsets).hashes, LEAST)
+                inside, known = np.zeros((2, len(hashes)), bool)
+                for marks, column in ((inside, "spans"), (known, "known")):
+                    for span in batch.column(column)[at].as_py() or ():
+                        marks[max(span["start"], 0):max(span["end"] - LEAST + 1, 0)] = True
+                old = np.flatnonzero(inside & known)
+                starts = np.r_[np.flatnonzero(inside & ~known), old[np.unique(hashes[old], return_index=True)[1]]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[starts].view(np.int64)),
+                     pa.array(np.full(len(starts), batch.column("doc_id")[at].as_py(), np.int64)), pa.array(starts),
+                     pa.array(known[starts])],
+                    names=["window", "doc_id", "start", "known"])
+
+
+def _hidden(texts: DataFrame, reaches: DataFrame, known: DataFrame) -> DataFrame:
+    """doc_id, start and end of shared windows that no neighbours showed.
+
+    Between two suffixes that share a passage, others may sort that share more on one side of the anchor
+    and less on the other. What a suffix can share at most is its reach to both sides. Where that is
+    a passage and not all known, the windows around its anchor are compared by hash in all documents.
+    """
+    most = reaches.groupBy("doc_id", "start", "anchor").agg(
+        F.max(F.expr("if(backwards, reach, 0)")).alias("left"), F.max(F.expr("if(backwards, 0, reach)")).alias("right"))
+    most = most.where(F.col("left") + F.col("right") >= LEAST).select(
+        "doc_id", "anchor", F.expr("start - left").alias("start"), F.expr("start + right").alias("end"))
+    most = staged(most.join(known, "doc_id", "left").select("doc_id", "anchor", "start", "end", F.expr(
+        "NOT exists(coalesce(spans, array()), s -> s.start <= start AND s.end >= end)").alias("open")),
+        "repeated_passages_reach")
+    around = most.join(most.where("open").select("anchor").distinct(), "anchor", "left_semi")
+    spans = around.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = spans.join(known.withColumnRenamed("spans", "known"), "doc_id", "left")
+    windows = staged(texts.join(spans, "doc_id").select("doc_id", "text", "spans", "known").mapInArrow(
+        _windows, "window bigint, doc_id bigint, start bigint, known boolean"), "repeated_passages_windows")
+    # Stored, so that the join can split a window that very many documents have.
+    shared = staged(windows.groupBy("window").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("known").alias("known"))
+        .where("low < high AND NOT known").select("window"), "repeated_passages_shared")
+    return windows.where("NOT known").join(shared, "window", "left_semi").select(
+        "doc_id", "start", (F.col("start") + LEAST).alias("end"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, start and end (in words, end exclusive) of passages that another document has too.
 
@@ -110,21 +193,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     order = ["backwards", "first", "second", "doc_id", "start"]
     # Copies are ordered by id too, so many of them may be split over partitions.
     found = staged(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _compare, "doc_id bigint, start bigint, end bigint, edge bigint, backwards boolean, first binary, "
-                  "second binary"),
-        "repeated_passages")
+        _compare, ", ".join(f"{c} {k}" for c, k in _COMPARED.items())), "repeated_passages")
     # Two rows for each partition of the sort.
     edges = (found.where("edge IS NOT NULL").coalesce(1).sortWithinPartitions("edge")
              .select(*order).mapInArrow(_compare_edges, "doc_id bigint, start bigint, end bigint"))
-    spans = found.where("edge IS NULL").select("doc_id", "start", "end").union(edges)
-    # A document's spans are no more than its anchors.
-    merged = spans.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    return merged.select("doc_id", F.explode(F.expr("""
-        aggregate(spans, cast(array() AS array<struct<start: bigint, end: bigint>>), (done, s) ->
-            if(size(done) > 0 AND element_at(done, -1).end >= s.start,
-               concat(slice(done, 1, size(done) - 1), array(named_struct(
-                   'start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, s.end)))),
-               concat(done, array(s))))""")).alias("span")).select("doc_id", "span.*")
+    spans = found.where("end IS NOT NULL").select("doc_id", "start", "end").union(edges)
+    hidden = _hidden(texts, found.where("reach IS NOT NULL"), _merged(spans))
+    return _merged(spans.union(hidden)).select("doc_id", F.explode("spans").alias("span")).select("doc_id", "span.*")
 
 
 def documents_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,6 +104,21 @@ def test_repeated_passages(docs, texts, none):
     assert repeated_passages.repeated_passages(none).count() == 0
 
 
+def test_passages_are_found_among_documents_that_share_one_side(spark):
+    pick = random.Random(3)
+    words = lambda n: [f"w{pick.randrange(10**6)}" for _ in range(n)]
+    rows, want = [], set()
+    for _ in range(40):
+        passage = words(54)
+        parts = [passage, passage, *[passage[:37]] * 40, *[passage[-37:]] * 40]
+        want |= {(len(rows) + i, 20, 74) for i in range(2)}
+        rows += [(len(rows) + i, " ".join(words(20) + part + words(20))) for i, part in enumerate(parts)]
+    pick.shuffle(ids := list(range(len(rows))))
+    docs = spark.createDataFrame([(ids[i], text) for i, text in rows], "doc_id bigint, text string")
+    found = repeated_passages.repeated_passages(docs).collect()
+    assert {tuple(r) for r in found} == {(ids[i], a, b) for i, a, b in want}
+
+
 def test_benchmark_items_are_found(spark, docs, texts, none):
     passage = texts[18].split()[40:80]
     items = spark.createDataFrame(
