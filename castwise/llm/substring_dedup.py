@@ -4,7 +4,8 @@ Two documents that share a window of 13 words share its anchor (see ``anchors``)
 that several documents have, the run of windows with that anchor is cut out as a segment, and equal
 segments are merged with the smallest id of a document that holds them. Segments are dealt to shards
 by anchor, so a window and all its repeats meet in one shard, and no document has to be streamed
-past every index. Each shard has an FM-index of its segments over a wavelet tree of words. Its segments
+past every index. An anchor with too many different segments for one index has them cut into single
+windows, which are dealt by their own hash. Each shard has an FM-index of its segments over a wavelet tree of words. Its segments
 are streamed through it by backward search, and the interval of every window that is matched in
 full gives the earliest document that has it.
 """
@@ -25,7 +26,7 @@ from castwise.llm.words import Words, split_words, text_blocks
 
 WINDOW = 13
 GRAM = 6
-# Segments that one index holds, unless a single anchor has more.
+# Different segments of an anchor from which on they are cut, and rows at which an index is closed.
 SHARD = 50_000
 
 
@@ -128,8 +129,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches([batch])
         held = rows if held is None else pa.concat_tables([held, rows])
         if held.num_rows >= SHARD:
-            keys = held["anchor"].to_numpy()
-            cut = int(np.searchsorted(keys, keys[-1]))  # the last anchor may have more to come
+            keys = held["shard"].to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))  # the last key may have more to come
             if cut:
                 yield answer(held[:cut])
                 held = held[cut:]
@@ -159,7 +160,25 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "n_words", "n_removed", "kept"])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def deal(found: DataFrame, most: int = SHARD) -> DataFrame:
+    """The segments with ``shard``, the key by which they are dealt: equal windows have equal ones.
+
+    Where an anchor has more than ``most`` different segments, each of their windows becomes a segment.
+    """
+    many = found.groupBy("anchor").count().where(F.col("count") > most).select("anchor")
+    hot = staged(found.join(many, "anchor", "left_semi").select("anchor", "segment").distinct()
+                 .groupBy("anchor").count().where(F.col("count") > most).select("anchor"), "remove_repeats_hot")
+    whole = found.join(hot, "anchor", "left_anti").withColumn("shard", F.col("anchor"))
+    cut = (found.join(hot, "anchor", "left_semi").withColumn("words", F.split("words", " "))
+           .select("anchor", "doc_id", "start", F.posexplode(F.expr(
+               f"transform(sequence(1, size(words) - {WINDOW - 1}), i -> array_join(slice(words, i, {WINDOW}), ' '))"))
+               .alias("at", "words"))
+           .select("anchor", "doc_id", (F.col("start") + F.col("at")).alias("start"), "words",
+                   F.xxhash64("words").alias("segment")).withColumn("shard", F.col("segment")))
+    return whole.unionByName(cut)
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = SHARD) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed, and ``kept``, the words that stay.
 
     A word goes if a window of 13 words that covers it also starts in a document with a smaller id.
@@ -170,11 +189,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     named = texts.where("doc_id IS NOT NULL")
     found = each_text(named, shared_anchors(named, WINDOW, GRAM),
                       "anchor bigint, doc_id bigint, start bigint, words string", _segments, WINDOW, GRAM)
-    found = staged(found.withColumn("segment", F.xxhash64("words")), "remove_repeats")
+    found = deal(staged(found.withColumn("segment", F.xxhash64("words")), "remove_repeats"), most)
     distinct = found.groupBy("anchor", "segment").agg(
+        F.first("shard").alias("shard"),
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.first("words").alias("words"))
-    searched = (distinct.repartition("anchor").sortWithinPartitions("anchor")
-                .select("anchor", "segment", "low", "words")
+    searched = (distinct.repartition("shard").sortWithinPartitions("shard")
+                .select("anchor", "segment", "low", "words", "shard")
                 .mapInArrow(_search, "anchor bigint, segment bigint, earliest array<bigint>"))
     places = (found.select("anchor", "segment", "doc_id", "start").join(searched, ["anchor", "segment"])
               .select("doc_id", F.expr("filter(transform(earliest, (e, i) -> if(e < doc_id, start + i, -1)), "

@@ -92,6 +92,19 @@ def test_words_of_earlier_documents_go(docs, texts, none):
     assert substring_dedup.remove_repeats(none).count() == 0
 
 
+def test_segments_of_a_frequent_anchor_are_dealt_to_several_shards(spark, docs, monkeypatch):
+    words = lambda name, n: [f"{name}-{k}" for k in range(n)]
+    rows = [(i, " ".join(words(f"a{i}", 20) + words("shared", 30) + words(f"b{i}", 20))) for i in range(60)]
+    data = spark.createDataFrame(rows, "doc_id bigint, text string")
+    dealt, seen = substring_dedup.deal, []
+    monkeypatch.setattr(substring_dedup, "deal", lambda *a: seen.append(dealt(*a)) or seen[-1])
+    found = by_id(substring_dedup.remove_repeats(data, most=5))
+    assert {i: r[1] for i, r in found.items()} == {i: 30 if i else 0 for i, _ in rows}
+    sizes = seen[0].select("shard", "segment").distinct().groupBy("shard").count()
+    assert sizes.agg({"count": "max"}).first()[0] <= 5
+    assert by_id(substring_dedup.remove_repeats(docs, most=1)) == by_id(substring_dedup.remove_repeats(docs))
+
+
 def test_repeated_passages(docs, texts, none):
     holders = {}
     for i, text in texts.items():
