@@ -37,6 +37,22 @@ def window_anchors(words: Words, size: int, gram: int) -> np.ndarray:
     return out
 
 
+def _asks(anchors: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which anchors several of these texts have, and a part for each row that spreads those.
+
+    One text asks for all others that share an anchor with it, and is in part 0 with the anchors of single texts.
+    """
+    order = np.lexsort((owner, anchors))
+    new = np.r_[True, anchors[order][1:] != anchors[order][:-1]][:len(order)]
+    cuts = np.flatnonzero(new)
+    group = np.cumsum(new) - 1
+    several = owner[order][np.r_[cuts[1:], len(order)] - 1] != owner[order][cuts]
+    shared, part = np.zeros(len(order), bool), np.zeros(len(order), np.int32)
+    shared[order] = several[group]
+    part[order] = np.where(several[group] & ~new, 1 + np.arange(len(order)) % 9973, 0)
+    return shared, part
+
+
 def shared_anchors(texts: DataFrame, size: int, gram: int) -> DataFrame:
     """doc_id and ``anchors``: per document, those that other documents have as well."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,29 +61,32 @@ def shared_anchors(texts: DataFrame, size: int, gram: int) -> DataFrame:
             for a, b, data, offsets in text_blocks(batch.column("text")):
                 words = split_words(data, offsets)
                 found = window_anchors(words, size, gram)
-                owner = np.repeat(np.arange(a, b), np.diff(words.first))
+                owner = np.repeat(ids[a:b], np.diff(words.first))
                 kept = np.flatnonzero(found)
                 kept = kept[np.r_[True, (found[kept][1:] != found[kept][:-1])
                                   | (owner[kept][1:] != owner[kept][:-1])][:len(kept)]]
+                shared, part = _asks(found[kept], owner[kept])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[kept].view(np.int64)), pa.array(ids[owner[kept]])],
-                    names=["anchor", "doc_id"])
+                    [pa.array(found[kept].view(np.int64)), pa.array(owner[kept]), pa.array(shared), pa.array(part)],
+                    names=["anchor", "doc_id", "shared", "part"])
 
-    keys = texts.mapInArrow(run, "anchor bigint, doc_id bigint")
-    alike = Window.partitionBy("anchor")
-    shared = (keys.select("*", F.min("doc_id").over(alike).alias("low"), F.max("doc_id").over(alike).alias("high"))
-              .where("low < high"))
-    return shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    keys = texts.select("doc_id", "text").mapInArrow(run, "anchor bigint, doc_id bigint, shared boolean, part int")
+    # An anchor of very many texts has few rows in part 0, as most are known to be shared already.
+    alike = Window.partitionBy("anchor", "part")
+    found = keys.select("doc_id", "anchor", (F.col("shared") | F.max("shared").over(alike) | (
+        F.min("doc_id").over(alike) < F.max("doc_id").over(alike))).alias("shared")).where("shared")
+    return found.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 
 
 def each_text(texts: DataFrame, anchors: DataFrame, schema: str,
-              rows: Callable[[int, Words, np.ndarray], Iterator[tuple]], size: int, gram: int) -> DataFrame:
-    """Rows made from each text that has shared anchors.
+              rows: Callable[[Words, np.ndarray], list], size: int, gram: int) -> DataFrame:
+    """Rows made from each text that has shared anchors, with the other columns of ``texts``.
 
-    ``rows`` gets the id, the text's words, and per word the anchor of the window that starts there, 0
-    if it is not shared.
+    ``rows`` gets the text's words, and per word the anchor of the window that starts there, 0 if it is not
+    shared. It returns the columns of ``schema``.
     """
-    names = [part.split()[0] for part in schema.split(", ")]
+    keys = [c for c in texts.columns if c != "text"]
+    names = keys + [part.split()[0] for part in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,9 +97,10 @@ def each_text(texts: DataFrame, anchors: DataFrame, schema: str,
                     known = np.sort(batch.column("anchors")[at].values.to_numpy().view(np.uint64))
                     place = np.minimum(np.searchsorted(known, found), len(known) - 1)
                     found[known[place] != found] = 0
-                    made = list(rows(batch.column("doc_id")[at].as_py(), words, found))
-                    if made:
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(c) for c in zip(*made, strict=True)], names=names)
+                    made = rows(words, found)
+                    if len(made[0]):
+                        owner = [pa.repeat(batch.column(c)[at], len(made[0])) for c in keys]
+                        yield pa.RecordBatch.from_arrays(owner + [pa.array(c) for c in made], names=names)
 
-    return texts.join(anchors, "doc_id").select("doc_id", "text", "anchors").mapInArrow(run, schema)
+    kinds = [f"{name} {kind}" for name, kind in texts.select(*keys).dtypes]
+    return texts.join(anchors, "doc_id").select(*keys, "text", "anchors").mapInArrow(run, ", ".join([*kinds, schema]))

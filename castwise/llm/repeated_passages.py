@@ -14,6 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,55 +26,67 @@ from castwise.llm.words import Words, shingle_hashes, split_words, text_blocks
 
 LEAST = 50
 GRAM = 8
+# Bytes that stand for a word in a suffix. A passage ends a word too late about once in four billion times.
+WORD = 4
+TOGETHER = 20_000  # suffixes that are compared at once
 
 
-def _suffixes(doc: int, words: Words, anchors: np.ndarray) -> Iterator[tuple]:
-    """The words from each anchor on, and those before it from right to left, as hashes."""
-    grams = shingle_hashes(words.hashes, GRAM) | np.uint64(1)
-    count = len(words.hashes)
-    for at in np.flatnonzero(np.isin(grams, anchors[anchors != 0])).tolist():
-        right = words.hashes[at:min(at + LEAST, count)].astype(">u8")
-        left = words.hashes[max(at - LEAST, 0):at][::-1].astype(">u8")
-        yield False, right.tobytes(), left.tobytes(), doc, at
-        yield True, left.tobytes(), right.tobytes(), doc, at
+def _packed(sequences: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The first words of each row, as bytes."""
+    data = sequences[np.arange(sequences.shape[1]) < sizes[:, None]]
+    ends = np.r_[0, np.cumsum(sizes)].astype(np.int32) * WORD
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
 
+def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of words, filled up with zeros, and how many each has."""
+    sizes = pc.binary_length(column).to_numpy() // WORD
+    out = np.zeros((len(column), LEAST), np.uint32)
+    out[np.arange(LEAST) < sizes[:, None]] = np.frombuffer(b"".join(column.to_pylist()), np.uint32)
+    return out, sizes
 
-def _common(one: bytes, other: bytes) -> int:
-    """Words that two sequences of hashes share from their start."""
-    if one == other:
-        return len(one) // 8
-    n = min(len(one), len(other)) // 8
-    differ = np.frombuffer(one, np.uint64, n) != np.frombuffer(other, np.uint64, n)
-    return int(differ.argmax()) if differ.any() else n
+
+def _suffixes(words: Words, anchors: np.ndarray) -> list:
+    """Each anchor with its place, the words from there on, and those before it from right to left."""
+    grams = shingle_hashes(words.hashes, GRAM) | np.uint64(1)
+    at = np.flatnonzero(np.isin(grams, anchors[anchors != 0]))
+    count, edge = len(words.hashes), np.zeros(LEAST, np.uint32)
+    around = sliding_window_view(np.r_[edge, (words.hashes >> np.uint64(32)).astype(np.uint32), edge], LEAST)
+    return [grams[at].view(np.int64), at, _packed(around[at + LEAST], np.minimum(LEAST, count - at)),
+            _packed(around[at][:, ::-1], np.minimum(LEAST, at))]
 
 
-def compare(rows: list[tuple[bool, bytes, bytes, int, int]]) -> tuple[set[tuple[int, int, int]], list[int]]:
-    """Passages that suffixes share with a neighbour, as (doc, first word, end), and the reach of each suffix.
+def compare(docs: np.ndarray, places: np.ndarray, first: pa.Array, second: pa.Array, backwards: np.ndarray
+            ) -> tuple[np.ndarray, np.ndarray]:
+    """Passages that sorted suffixes share with a neighbour, as (doc, first word, end), and the reach of each suffix.
 
     The neighbours of a suffix are the nearest ones of another document on either side. Its reach is the
-    most words from its start that any other document shares; ``LEAST`` if a neighbour may be outside ``rows``.
+    most words from its start that any other document shares; ``LEAST`` if a neighbour may be outside these rows.
     """
-    found, reach = set(), [0] * len(rows)
-    for turned in (False, True):
-        other = last = None
-        for i in range(len(rows))[::-1 if turned else 1]:
-            row = rows[i]
-            beside = last is not None and rows[last][3] != row[3]
-            if beside:
-                other = last
-            last = i
-            if other is None:
-                reach[i] = LEAST
-            # On the way back, pairs that stand side by side are known.
-            elif rows[other][0] == row[0] and not (turned and beside):
-                ahead, behind = _common(row[1], rows[other][1]), _common(row[2], rows[other][2])
-                reach[i] = max(reach[i], ahead)
-                if beside:
-                    reach[other] = max(reach[other], ahead)
-                if ahead + behind >= LEAST:
-                    left, right = (ahead, behind) if row[0] else (behind, ahead)
-                    found.update((doc, at - left, at + right) for *_, doc, at in (row, rows[other]))
-    return found, reach
+    rows = np.arange(len(docs))
+    (ahead, n_ahead), (behind, n_behind) = _unpacked(first), _unpacked(second)
+    new = np.flatnonzero(np.r_[True, (docs[1:] != docs[:-1]) | (backwards[1:] != backwards[:-1])][:len(docs)])
+    run = np.searchsorted(new, rows, side="right")
+    reach, found = np.zeros(len(docs), np.int64), []
+
+    def common(words: np.ndarray, sizes: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        differ = np.column_stack([words[i] != words[j], np.ones(len(i), bool)])
+        return np.minimum(differ.argmax(1), np.minimum(sizes[i], sizes[j]))
+
+    for other in (new[run - 1] - 1, np.r_[new, len(docs)][run]):
+        outside = (other < 0) | (other == len(docs))
+        reach[outside] = LEAST
+        i = rows[~outside]
+        i = i[backwards[i] == backwards[other[i]]]
+        j = other[i]
+        right, left = common(ahead, n_ahead, i, j), common(behind, n_behind, i, j)
+        reach[i] = np.maximum(reach[i], right)
+        left, right = np.where(backwards[i], right, left), np.where(backwards[i], left, right)
+        long = left + right >= LEAST
+        # Side by side, each of the two meets the other in its own turn.
+        for k, kept in ((i, long), (j, long & (abs(i - j) > 1))):
+            found.append(np.column_stack([docs[k], places[k] - left, places[k] + right])[kept])
+    return np.concatenate(found), reach
 
 
 _COMPARED = {"doc_id": "bigint", "start": "bigint", "end": "bigint", "edge": "bigint", "backwards": "boolean",
@@ -80,41 +94,43 @@ _COMPARED = {"doc_id": "bigint", "start": "bigint", "end": "bigint", "edge": "bi
 _KINDS = {"bigint": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
 
 
+def _compared(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return compare(rows["doc_id"].to_numpy(), rows["start"].to_numpy(), rows["first"], rows["second"],
+                   rows["backwards"].to_numpy(zero_copy_only=False))
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Matches within a sorted partition, the reach of each suffix, and the first and last suffix for the
     partitions beside it."""
-    part, last, ends = TaskContext.get().partitionId(), None, []
+    part, head, last = TaskContext.get().partitionId(), None, None
+
+    def made(size: int, **columns: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([columns.get(c, pa.nulls(size, _KINDS[k])) for c, k in _COMPARED.items()],
+                                          names=list(_COMPARED))
 
-    def made(size: int, **columns: list | np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(columns[c], _KINDS[k]) if c in columns else pa.nulls(size, _KINDS[k])
-             for c, k in _COMPARED.items()], names=list(_COMPARED))
+    def edge(row: pa.RecordBatch, number: int) -> pa.RecordBatch:
+        return made(1, edge=pa.array([number]), **{c: row[c] for c in ("doc_id", "start", "backwards", "first", "second")})
 
     for batch in batches:
-        rows = list(zip(*(batch.column(c).to_pylist() for c in range(5)), strict=True))
-        if rows:
-            ends = ends or [rows[0]]
-            rows = ([last] if last else []) + rows
-            found, reach = compare(rows)
-            last = rows[-1]
-            if found:
-                docs, starts, stops = zip(*found, strict=True)
-                yield made(len(found), doc_id=docs, start=starts, end=stops)
-            backwards, first, second, docs, at = zip(*rows, strict=True)
-            heads = b"".join((s if b else f)[:8 * GRAM] for b, f, s in zip(backwards, first, second, strict=True))
-            anchors = shingle_hashes(np.frombuffer(heads, np.uint64), GRAM)[::GRAM].view(np.int64)
-            yield made(len(rows), doc_id=docs, start=at, backwards=backwards, anchor=anchors, reach=reach)
+        for at in range(0, batch.num_rows, TOGETHER):
+            rows = batch.slice(at, TOGETHER)
+            head = head or rows.slice(0, 1)
+            if last:
+                rows = pa.concat_batches([last, rows])
+            last = rows.slice(rows.num_rows - 1)
+            found, reach = _compared(rows)
+            yield made(len(found), **{c: pa.array(found[:, k]) for k, c in enumerate(("doc_id", "start", "end"))})
+            yield made(len(reach), reach=pa.array(reach), **{c: rows[c] for c in ("doc_id", "start", "backwards", "anchor")})
     if last:
-        backwards, first, second, docs, at = zip(*ends, last, strict=True)
-        yield made(2, doc_id=docs, start=at, edge=[2 * part, 2 * part + 1], backwards=backwards, first=first,
-                   second=second)
+        yield edge(head, 2 * part)
+        yield edge(last, 2 * part + 1)
 
 
 def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = [r for b in batches for r in zip(*(b.column(c).to_pylist() for c in range(5)), strict=True)]
-    found = list(compare(rows)[0])
-    yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)],
-                                     names=["doc_id", "start", "end"])
+    batches = [b for b in batches if b.num_rows]
+    if batches:
+        found = _compared(pa.concat_batches(batches))[0]
+        yield pa.RecordBatch.from_arrays([pa.array(found[:, k]) for k in range(3)], names=["doc_id", "start", "end"])
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -188,11 +204,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
-    suffixes = each_text(texts, shared_anchors(texts, LEAST, GRAM),
-                         "backwards boolean, first binary, second binary, doc_id bigint, start bigint", _suffixes, LEAST, GRAM)
+    suffixes = staged(each_text(texts, shared_anchors(texts, LEAST, GRAM), "anchor bigint, start bigint, after binary, "
+                                "before binary", _suffixes, LEAST, GRAM), "repeated_passages")
+    both = [suffixes.select(F.lit(turned).alias("backwards"), F.col(first).alias("first"), F.col(second).alias("second"),
+                            "doc_id", "start", "anchor")
+            for turned, first, second in ((False, "after", "before"), (True, "before", "after"))]
     order = ["backwards", "first", "second", "doc_id", "start"]
     # Copies are ordered by id too, so many of them may be split over partitions.
-    found = staged(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+    found = staged(both[0].union(both[1]).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         _compare, ", ".join(f"{c} {k}" for c, k in _COMPARED.items())), "repeated_passages")
     # Two rows for each partition of the sort.
     edges = (found.where("edge IS NOT NULL").coalesce(1).sortWithinPartitions("edge")

@@ -5,9 +5,9 @@ that several documents have, the run of windows with that anchor is cut out as a
 segments are merged with the smallest id of a document that holds them. Segments are dealt to shards
 by anchor, so a window and all its repeats meet in one shard, and no document has to be streamed
 past every index. An anchor with too many different segments for one index has them cut into single
-windows, which are dealt by their own hash. Each shard has an FM-index of its segments over a wavelet tree of words. Its segments
-are streamed through it by backward search, and the interval of every window that is matched in
-full gives the earliest document that has it.
+windows, which are dealt by their own hash. Each shard has an FM-index of its segments over a wavelet tree
+of words. Its segments are streamed through it by backward search, and the interval of every window that
+is matched in full gives the earliest document that has it.
 """
 
 from __future__ import annotations
@@ -20,14 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castwise.functions import join_frequent
 from castwise.llm.anchors import each_text, shared_anchors
 from castwise.llm.tables import read, staged
 from castwise.llm.words import Words, split_words, text_blocks
 
 WINDOW = 13
 GRAM = 6
-# Different segments of an anchor from which on they are cut, and rows at which an index is closed.
+# Different segments of an anchor from which on they are cut, and rows at which an index is closed; and
+# the same in characters, for long segments.
 SHARD = 50_000
+SHARD_SIZE = 16 << 20
 
 
 class WaveletTree:
@@ -110,25 +113,27 @@ def earliest(segments: pa.Array, docs: np.ndarray) -> list[np.ndarray]:
     return np.split(found, upto[1:-1])
 
 
-def _segments(doc: int, words: Words, anchors: np.ndarray) -> Iterator[tuple]:
+def _segments(words: Words, anchors: np.ndarray) -> list:
     cuts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1], True])
-    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-        if anchors[a]:
-            yield int(anchors[a].view(np.int64)), doc, a, words.text(a, b + WINDOW - 1).decode()
+    starts, ends = cuts[:-1], cuts[1:] + WINDOW - 1
+    held = anchors[starts] != 0
+    starts, ends = starts[held], ends[held]
+    texts = [words.text(a, b).decode() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+    return [anchors[starts].view(np.int64), starts, texts]
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def answer(rows: pa.Table) -> pa.RecordBatch:
         found = earliest(rows["words"].combine_chunks(), rows["low"].to_numpy())
         return pa.RecordBatch.from_arrays(
-            [rows["anchor"].combine_chunks(), rows["segment"].combine_chunks(), pa.array(found, pa.list_(pa.int64()))],
-            names=["anchor", "segment", "earliest"])
+            [*(rows[c].combine_chunks() for c in ("anchor", "segment", "high", "copies")),
+             pa.array(found, pa.list_(pa.int64()))], names=["anchor", "segment", "high", "copies", "earliest"])
 
     held = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         held = rows if held is None else pa.concat_tables([held, rows])
-        if held.num_rows >= SHARD:
+        if held.num_rows >= SHARD or held.nbytes >= SHARD_SIZE:
             keys = held["shard"].to_numpy()
             cut = int(np.searchsorted(keys, keys[-1]))  # the last key may have more to come
             if cut:
@@ -165,15 +170,17 @@ def deal(found: DataFrame, most: int = SHARD) -> DataFrame:
 
     Where an anchor has more than ``most`` different segments, each of their windows becomes a segment.
     """
-    many = found.groupBy("anchor").count().where(F.col("count") > most).select("anchor")
-    hot = staged(found.join(many, "anchor", "left_semi").select("anchor", "segment").distinct()
-                 .groupBy("anchor").count().where(F.col("count") > most).select("anchor"), "remove_repeats_hot")
+    size = F.char_length("words").alias("size")
+    many = lambda rows: (rows.groupBy("anchor").agg(F.count("*").alias("count"), F.sum("size").alias("size"))
+                         .where((F.col("count") > most) | (F.col("size") > SHARD_SIZE)).select("anchor"))
+    hot = staged(many(found.select("anchor", "segment", size).join(
+        many(found.select("anchor", size)), "anchor", "left_semi").distinct()), "remove_repeats_hot")
     whole = found.join(hot, "anchor", "left_anti").withColumn("shard", F.col("anchor"))
     cut = (found.join(hot, "anchor", "left_semi").withColumn("words", F.split("words", " "))
-           .select("anchor", "doc_id", "start", F.posexplode(F.expr(
+           .select("anchor", "doc_id", "version", "start", F.posexplode(F.expr(
                f"transform(sequence(1, size(words) - {WINDOW - 1}), i -> array_join(slice(words, i, {WINDOW}), ' '))"))
                .alias("at", "words"))
-           .select("anchor", "doc_id", (F.col("start") + F.col("at")).alias("start"), "words",
+           .select("anchor", "doc_id", "version", (F.col("start") + F.col("at")).alias("start"), "words",
                    F.xxhash64("words").alias("segment")).withColumn("shard", F.col("segment")))
     return whole.unionByName(cut)
 
@@ -185,23 +192,28 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Null and empty texts have no words. Rows that repeat an id are one document to others and all give
     a row. Rows without an id lose nothing. Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                        F.xxhash64(text_col).alias("version"))
     named = texts.where("doc_id IS NOT NULL")
-    found = each_text(named, shared_anchors(named, WINDOW, GRAM),
-                      "anchor bigint, doc_id bigint, start bigint, words string", _segments, WINDOW, GRAM)
+    found = each_text(named, shared_anchors(named, WINDOW, GRAM), "anchor bigint, start bigint, words string",
+                      _segments, WINDOW, GRAM)
     found = deal(staged(found.withColumn("segment", F.xxhash64("words")), "remove_repeats"), most)
     distinct = found.groupBy("anchor", "segment").agg(
-        F.first("shard").alias("shard"),
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.first("words").alias("words"))
-    searched = (distinct.repartition("shard").sortWithinPartitions("shard")
-                .select("anchor", "segment", "low", "words", "shard")
-                .mapInArrow(_search, "anchor bigint, segment bigint, earliest array<bigint>"))
-    places = (found.select("anchor", "segment", "doc_id", "start").join(searched, ["anchor", "segment"])
-              .select("doc_id", F.expr("filter(transform(earliest, (e, i) -> if(e < doc_id, start + i, -1)), "
-                                       "s -> s >= 0)").alias("starts")).where("size(starts) > 0"))
-    repeated = places.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("repeated"))
-    return texts.join(repeated, "doc_id", "left").select("doc_id", "text", "repeated").mapInArrow(
-        _remove, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
+        F.first("shard").alias("shard"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+        F.count("*").alias("copies"), F.first("words").alias("words"))
+    searched = staged(
+        distinct.repartition("shard").sortWithinPartitions("shard")
+        .select("anchor", "segment", "low", "high", "copies", "words", "shard")
+        .mapInArrow(_search, "anchor bigint, segment bigint, high bigint, copies bigint, earliest array<bigint>")
+        .where(F.array_min("earliest") < F.col("high")).drop("high"), "remove_repeats")
+    places = found.select("anchor", "segment", "doc_id", "version", "start")
+    places = (join_frequent(places, searched, ["anchor", "segment"], places.count())
+              .select("doc_id", "version", F.expr("filter(transform(earliest, (e, i) -> if(e < doc_id, start + i, -1)), "
+                                                  "s -> s >= 0)").alias("starts")).where("size(starts) > 0"))
+    repeated = staged(places.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("starts")).alias("repeated")),
+                      "remove_repeats")
+    return (texts.join(repeated, ["doc_id", "version"], "left").select("doc_id", "text", "repeated")
+            .mapInArrow(_remove, "doc_id bigint, n_words bigint, n_removed bigint, kept string"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,6 +92,16 @@ def test_words_of_earlier_documents_go(docs, texts, none):
     assert substring_dedup.remove_repeats(none).count() == 0
 
 
+def test_texts_that_repeat_an_id_lose_their_own_words(spark):
+    words = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    rows = [(1, words("a", 40)), (2, f"x y {words('a', 20)} z"), (2, words("b", 15)), (None, words("a", 20)),
+            (2, words("b", 15))]
+    found = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(1, 40, 0, rows[0][1]), (2, 23, 20, "x y z"), (2, 15, 0, rows[2][1]), (None, 20, 0, rows[3][1]),
+         (2, 15, 0, rows[2][1])], key=str)
+
+
 def test_segments_of_a_frequent_anchor_are_dealt_to_several_shards(spark, docs, monkeypatch):
     words = lambda name, n: [f"{name}-{k}" for k in range(n)]
     rows = [(i, " ".join(words(f"a{i}", 20) + words("shared", 30) + words(f"b{i}", 20))) for i in range(60)]
