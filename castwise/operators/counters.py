@@ -60,11 +60,26 @@ def touched_ids(moves: DataFrame) -> DataFrame:
             .select("counter", "id").distinct())
 
 
-def current_counters(last: DataFrame, touched: DataFrame, stored: DataFrame) -> DataFrame:
-    """counter, id and value of each touched id that exists."""
-    net = watching.deltas(last).groupBy("counter", "id").agg(F.sum("delta").alias("_net"))
-    return (touched.join(stored, ["counter", "id"]).join(net, ["counter", "id"], "left")
-            .select("counter", "id", (F.col("stored") + F.coalesce("_net", F.lit(0))).cast("long").alias("value")))
+def counter_changes(before: DataFrame, after: DataFrame, moves: DataFrame) -> DataFrame:
+    """counter, id and delta: what new moves change, where ``before`` and ``after`` are the last moves per key
+    without and with them. Ids that a command moved have a row even if the delta is 0."""
+    lost, won = (watching.deltas(last).select("counter", "id", (F.col("delta") * sign).alias("delta"),
+                                              F.lit(False).alias("_touched"))
+                 for last, sign in ((before, -1), (after, 1)))
+    touched = touched_ids(moves).select("counter", "id", F.lit(0).alias("delta"), F.lit(True).alias("_touched"))
+    return (lost.union(won).union(touched).groupBy("counter", "id")
+            .agg(F.sum("delta").alias("delta"), F.max("_touched").alias("_touched"))
+            .where(F.col("_touched") | (F.col("delta") != 0)).drop("_touched"))
+
+
+def changed_counters(held: DataFrame, changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """counter, id and value: ``held`` with the changes applied. Ids not held yet start from their stored value;
+    those that don't exist are left out."""
+    key = ["counter", "id"]
+    known = held.join(changes, key, "left").select(
+        *key, (F.col("value") + F.coalesce("delta", F.lit(0))).cast("long").alias("value"))
+    new = changes.join(held, key, "left_anti").join(stored, key)
+    return known.union(new.select(*key, (F.col("stored") + F.col("delta")).cast("long").alias("value")))
 
 
 def actual_viewers(app_user: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from castwise.functions import latest_per_key
 from castwise.operators import chat, counters, follows, friends, reads, watching
 from castwise.schema import TABLES
 from castwise.session import new_run_dir
-from castwise.sources import read_table, table_path
+from castwise.sources import read_table, table_path, write_snapshot, write_table
+from castwise.sources.snapshot import is_complete
 from castwise.sources.tables import conform
 from castwise.streaming.state import BatchState, read_sink, write_batch_output
 
@@ -31,8 +32,8 @@ def action_stream(spark: SparkSession, folder: str, kinds: list[str] | None = No
     reader = spark.readStream.schema(TABLES["action_log"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    # The glob reads the log whether it is one file or a folder of part files.
-    df = conform(reader.parquet(table_path(folder, "action_log") + "*"), "action_log")
+    # A pattern that only the log's own name matches: streams read single files by pattern only.
+    df = conform(reader.parquet(table_path(folder, "action_log")[:-1] + "[t]"), "action_log")
     if kinds:
         df = df.where(F.col("kind").isin(*kinds))
     return df.dropDuplicates(["seq"]) if deduplicate else df
@@ -59,10 +60,10 @@ def stream_dedupe_actions(spark: SparkSession, folder: str, work: str | None = N
 
 COUNTER_STATE = {
     "last": "counter string, key_a bigint, key_b bigint, seq bigint, old_id bigint, new_id bigint",
-    "touched": "counter string, id bigint",
     "counters": "counter string, id bigint, value bigint",
+    "category_views": "id bigint, name string, views bigint",
 }
-CATEGORY_STATE = COUNTER_STATE | {"category_views": "id bigint, name string, views bigint"}
+COUNTER_KEYS = {"last": counters.MOVE_KEY, "counters": ["counter", "id"], "category_views": ["id"]}
 
 
 def _counter_stream(spark: SparkSession, folder: str, work: str, kinds: list[str],
@@ -70,30 +71,34 @@ def _counter_stream(spark: SparkSession, folder: str, work: str, kinds: list[str
     """Counters from watch (and follow) commands, whatever order the commands arrive in.
 
     Only the command of highest seq decides where an account (watch) or a pair (follow) ends up. So
-    the state is that command per account or pair, and the ids that any command touched; no
-    command is read again in a later batch, and a copy delivered later changes nothing.
+    the state is that command per account or pair, and the counters that any command touched. A batch
+    takes back what the commands it replaces did to the counters and adds what its own do; a copy
+    delivered later changes nothing.
     """
     users, media, fu, category = (read_table(spark, folder, n)
                                   for n in ("app_user", "media", "follow_user", "category"))
-    state = BatchState(spark, work, CATEGORY_STATE if by_category else COUNTER_STATE)
+    state = BatchState(spark, work, COUNTER_STATE, COUNTER_KEYS)
     stored = counters.stored_counters(users, media)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         moves = counters.watch_moves(watching.applied_watch_changes(batch, users, media))
         if "follow" in kinds:
             moves = moves.unionByName(counters.follow_moves(follows.applied_follow_changes(batch, users, fu)))
-        # Written first, so the batch itself is computed once.
-        moves = state.put(batch_id, "moves", moves)
-        before = state.read(batch_id)
-        last = state.put(batch_id, "last", counters.last_moves(before["last"].unionByName(moves)))
-        touched = state.put(batch_id, "touched",
-                            before["touched"].unionByName(counters.touched_ids(moves)).distinct())
-        now = state.put(batch_id, "counters", counters.current_counters(last, touched, stored))
+        moves = state.step(batch_id, "moves", moves)
+        before = state.before(batch_id, "last", like=moves)
+        last = state.put(batch_id, "last", counters.last_moves(before.unionByName(moves)))
+        changes = state.step(batch_id, "changes", counters.counter_changes(before, last, moves))
+        held = state.before(batch_id, "counters", like=changes)
+        state.put(batch_id, "counters", counters.changed_counters(held, changes, stored))
         if by_category:
-            v = now.where("counter = 'viewers'").select(F.col("id").alias("_m"), F.col("value").alias("_v"))
-            media_now = (media.join(v, media["id"] == v["_m"], "left")
-                         .withColumn("viewers", F.coalesce("_v", "viewers")).drop("_m", "_v"))
-            state.put(batch_id, "category_views", reads.category_viewers(media_now, category))
+            views = state.step(batch_id, "views", changes.where("counter = 'viewers'").join(
+                media.select("id", "category_id"), "id").groupBy(F.col("category_id").alias("id")).agg(
+                F.sum("delta").alias("delta")))
+            first = state.latest_before(batch_id) is None
+            held = reads.category_viewers(media, category) if first else state.before(
+                batch_id, "category_views", like=views)
+            state.put(batch_id, "category_views", held.join(views, "id", "left").select(
+                "id", "name", (F.col("views") + F.coalesce("delta", F.lit(0))).alias("views")))
         state.commit(batch_id)
 
     _run(action_stream(spark, folder, kinds, files_per_trigger, deduplicate=False), work, process)
@@ -105,7 +110,7 @@ def stream_counters(spark: SparkSession, folder: str, work: str | None = None,
     """Viewer and follower counters kept current from watch, follow and unfollow commands."""
     work = work or new_run_dir(spark, "stream_counters")
     return _counter_stream(spark, folder, work, ["watch", "follow", "unfollow"],
-                           files_per_trigger).final()["counters"]
+                           files_per_trigger).final("counters")
 
 
 def stream_category_viewers(spark: SparkSession, folder: str, work: str | None = None,
@@ -115,7 +120,12 @@ def stream_category_viewers(spark: SparkSession, folder: str, work: str | None =
     state = _counter_stream(spark, folder, work, ["watch"], files_per_trigger, by_category=True)
     if state.latest_before(1 << 62) is None:
         return reads.category_viewers(read_table(spark, folder, "media"), read_table(spark, folder, "category"))
-    return state.final()["category_views"]
+    return state.final("category_views")
+
+
+def _tables_after(spark: SparkSession, work: str, rows: DataFrame) -> str:
+    """The folder for tables made from all batches of a sink; a later batch gets another one."""
+    return f"{work}/tables/after={rows.agg(F.max('batch_id')).first()[0]}"
 
 
 UNNUMBERED = ("seq bigint, actor_id bigint, media_id bigint, ts timestamp_ntz, text string, "
@@ -127,9 +137,8 @@ def stream_post_message(spark: SparkSession, folder: str, work: str | None = Non
     """Decide chat attempts as they arrive against the snapshot at start; append allowed ones.
 
     A decision depends only on its own attempt, so each batch's decisions are appended
-    once. Message ids rank allowed attempts by seq above the largest stored id; they are
-    given when the sink is read, so an attempt that arrives after higher seqs still gets
-    the id its seq earns.
+    once. Message ids rank allowed attempts by seq above the largest stored id. They are final once
+    the available input is read; then the chat_message table is written with them.
     """
     work = work or new_run_dir(spark, "stream_post_message")
     media, fu, sub, users, msgs = (read_table(spark, folder, n) for n in
@@ -141,19 +150,22 @@ def stream_post_message(spark: SparkSession, folder: str, work: str | None = Non
 
     _run(action_stream(spark, folder, ["chat"], files_per_trigger), work, process)
     decided = read_sink(spark, work, "decisions", UNNUMBERED)
-    return chat.number_allowed(decided, chat.id_base(msgs)).select(*chat.DECISION_COLUMNS)
+    run = _tables_after(spark, work, decided)
+    if not is_complete(spark, run):
+        decided = write_table(chat.number_allowed(decided.drop("batch_id"), chat.id_base(msgs)), run, "decisions")
+        write_snapshot(spark, {"chat_message": msgs.unionByName(chat.new_messages(decided))}, run)
+    return spark.read.parquet(table_path(run, "decisions")).select(*chat.DECISION_COLUMNS)
 
 
-def stream_chat_messages(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """The chat_message sink of a stream_post_message run: stored rows plus allowed ones."""
-    msgs = read_table(spark, folder, "chat_message")
-    decided = chat.number_allowed(read_sink(spark, work, "decisions", UNNUMBERED), chat.id_base(msgs))
-    return msgs.unionByName(chat.new_messages(decided))
+def stream_chat_messages(spark: SparkSession, work: str) -> DataFrame:
+    """The chat_message table that the last stream_post_message run wrote."""
+    return read_table(spark, _tables_after(spark, work, read_sink(spark, work, "decisions", UNNUMBERED)), "chat_message")
 
 
 CHECKED = ("seq bigint, sender_id bigint, receiver_id bigint, lo bigint, hi bigint, _valid boolean, "
            "_exists boolean, _alive boolean")
 PAIR_STATE = {"pairs": "lo bigint, hi bigint, _first bigint"}
+PAIR_KEYS = {"pairs": ["lo", "hi"]}
 
 
 def stream_friend_requests(spark: SparkSession, folder: str, work: str | None = None,
@@ -161,34 +173,37 @@ def stream_friend_requests(spark: SparkSession, folder: str, work: str | None =
     """Apply friend requests as they arrive; the first valid seq per pair is the state.
 
     Each batch appends its requests' order-free facts and folds its valid requests into the
-    per-pair first valid seq; decisions, and the created rows of the friend sink, follow
-    from the two when read, so the lowest seq wins even if it arrives last.
+    per-pair first valid seq; decisions follow from the two once the available input is read, so
+    the lowest seq wins even if it arrives last. Then the friend table is written with the created rows.
     """
     work = work or new_run_dir(spark, "stream_friend_requests")
     friend, users = (read_table(spark, folder, n) for n in ("friend", "app_user"))
-    state = BatchState(spark, work, PAIR_STATE)
+    state = BatchState(spark, work, PAIR_STATE, PAIR_KEYS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         checked = friends.check_requests(friends.friend_requests(batch), friend, users)
-        write_batch_output(checked, work, "requests", batch_id)
-        written = spark.read.parquet(f"{work}/sink/requests/batch_id={batch_id}")
-        pairs = (state.read(batch_id)["pairs"].unionByName(friends.first_valid(written))
-                 .groupBy("lo", "hi").agg(F.min("_first").alias("_first")))
-        state.write(batch_id, {"pairs": pairs})
+        new = friends.first_valid(write_batch_output(checked, work, "requests", batch_id))
+        held = state.before(batch_id, "pairs", like=new)
+        state.put(batch_id, "pairs", held.unionByName(new).groupBy("lo", "hi").agg(F.min("_first").alias("_first")))
+        state.commit(batch_id)
 
     _run(action_stream(spark, folder, ["friend_request"], files_per_trigger), work, process)
-    return friends.decide_requests(read_sink(spark, work, "requests", CHECKED), state.final()["pairs"])
+    checked = read_sink(spark, work, "requests", CHECKED)
+    run = _tables_after(spark, work, checked)
+    if not is_complete(spark, run):
+        decided = write_table(friends.decide_requests(checked, state.final("pairs")), run, "decisions")
+        write_snapshot(spark, {"friend": friend.unionByName(friends.created_requests(decided))}, run)
+    return spark.read.parquet(table_path(run, "decisions"))
 
 
-def stream_friends(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """The friend table after a stream_friend_requests run: stored rows plus created ones."""
-    state = BatchState(spark, work, PAIR_STATE)
-    decided = friends.decide_requests(read_sink(spark, work, "requests", CHECKED), state.final()["pairs"])
-    return read_table(spark, folder, "friend").unionByName(friends.created_requests(decided))
+def stream_friends(spark: SparkSession, work: str) -> DataFrame:
+    """The friend table that the last stream_friend_requests run wrote."""
+    return read_table(spark, _tables_after(spark, work, read_sink(spark, work, "requests", CHECKED)), "friend")
 
 
 ENDED_SCHEMA = ("media_id bigint, end timestamp_ntz, published boolean, detached bigint, viewers bigint, "
                 "seq bigint")
+ENDED_KEYS = {"ended": ["media_id"]}
 
 
 def stream_end_live(spark: SparkSession, folder: str, work: str | None = None,
@@ -201,10 +216,11 @@ def stream_end_live(spark: SparkSession, folder: str, work: str | None = None,
     """
     work = work or new_run_dir(spark, "stream_end_live")
     media, users = (read_table(spark, folder, n) for n in ("media", "app_user"))
-    state = BatchState(spark, work, {"ended": ENDED_SCHEMA})
+    state = BatchState(spark, work, {"ended": ENDED_SCHEMA}, ENDED_KEYS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prev = state.read(batch_id)["ended"]
+        cmds = state.step(batch_id, "commands", watching.valid_end_commands(batch, media))
+        prev = state.before(batch_id, "ended", like=cmds)
         gone = prev.select(F.col("media_id").alias("_g"))
         users_now = users.join(gone, users["watching_id"] == gone["_g"], "left_anti")
         pv = prev.select(F.col("media_id").alias("_m"), F.col("viewers").alias("_v"),
@@ -212,7 +228,6 @@ def stream_end_live(spark: SparkSession, folder: str, work: str | None = None,
                          F.col("end").alias("_e"), F.col("published").alias("_p"))
         media_now = (media.join(pv, media["id"] == pv["_m"], "left")
                      .withColumn("viewers", F.coalesce("_v", "viewers")).select(*media.columns))
-        cmds = watching.valid_end_commands(batch, media)
         last = latest_per_key(cmds, ["media_id"], "seq", ["end", "published", "seq"])
         res = watching.end_live(last.select("media_id", "end", "published"), media_now, users_now)
         res = res.join(last.select("media_id", "seq"), "media_id")
@@ -223,14 +238,14 @@ def stream_end_live(spark: SparkSession, folder: str, work: str | None = None,
                           F.when(newer, F.col("published")).otherwise(F.col("_p")).alias("published"),
                           (F.col("detached") + F.coalesce("_d", F.lit(0))).cast("long").alias("detached"),
                           "viewers", F.greatest("seq", "_s").alias("seq")))
-        state.write(batch_id, {"ended": prev.join(res.select("media_id"), "media_id", "left_anti")
-                               .unionByName(merged)})
+        state.put(batch_id, "ended", prev.join(res.select("media_id"), "media_id", "left_anti").unionByName(merged))
+        state.commit(batch_id)
 
     _run(action_stream(spark, folder, ["end_live"], files_per_trigger), work, process)
-    return state.final()["ended"].drop("seq")
+    return state.final("ended").drop("seq")
 
 
 def stream_ended_tables(spark: SparkSession, folder: str, work: str) -> tuple[DataFrame, DataFrame]:
     """The media and app_user tables after a stream_end_live run."""
-    ended = BatchState(spark, work, {"ended": ENDED_SCHEMA}).final()["ended"]
+    ended = BatchState(spark, work, {"ended": ENDED_SCHEMA}, ENDED_KEYS).final("ended")
     return watching.apply_end_live(ended, read_table(spark, folder, "media"), read_table(spark, folder, "app_user"))

@@ -7,12 +7,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from castwise.operators import reads as ops
+from castwise.operators.chat import POST_MESSAGE_SQL
+from castwise.operators.friends import SEND_FRIEND_REQUEST_SQL
 from castwise.plans import commands
 from castwise.sources import read_table
 from castwise.schema import TABLES
 from castwise.streaming import jobs
 from castwise.streaming.state import BatchState
-from tests.helpers import rows
+from tests.helpers import assert_same, duck, rows
 
 
 def _stream_copy(folder: str, parts: int, keep: int | None = None) -> str:
@@ -85,13 +87,38 @@ def test_restart_resumes_without_repeats(spark, folder, name):
     assert sorted(got) == sorted(want)
 
 
+CHAT_TABLE_SQL = f"""
+SELECT id, text, sent_at, sender_id, media_id FROM chat_message UNION ALL
+SELECT d.message_id, a.text, date_trunc('second', a.ts), a.actor_id, a.media_id
+FROM ({POST_MESSAGE_SQL}) d JOIN (SELECT DISTINCT * FROM action_log) a USING (seq) WHERE d.allowed"""
+
+FRIEND_TABLE_SQL = f"""
+SELECT sender_id, receiver_id, accepted FROM friend UNION ALL
+SELECT sender_id, receiver_id, false FROM ({SEND_FRIEND_REQUEST_SQL}) WHERE created"""
+
+
+@pytest.mark.parametrize("job, read, sql", [
+    (jobs.stream_post_message, jobs.stream_chat_messages, CHAT_TABLE_SQL),
+    (jobs.stream_friend_requests, jobs.stream_friends, FRIEND_TABLE_SQL)])
+def test_written_tables_are_whole_after_a_restart(spark, folder, job, read, sql):
+    src = _stream_copy(folder, parts=3, keep=2)
+    work = tempfile.mkdtemp(prefix="castwise-work-")
+    job(spark, src, work=work, files_per_trigger=1)
+    first = read(spark, work).count()
+    add_parts(src, pq.read_table(os.path.join(folder, "action_log.parquet")), 3, [2])
+    for _ in range(2):  # the second time nothing new has arrived
+        job(spark, src, work=work, files_per_trigger=1)
+        assert_same(read(spark, work), duck(folder), sql)
+    assert read(spark, work).count() > first
+
+
 def test_tables_after_a_stream_equal_batch_tables(spark, folder):
     src = _stream_copy(folder, parts=2)
     table = lambda name: read_table(spark, folder, name)
     work = tempfile.mkdtemp(prefix="castwise-work-")
     decided = jobs.stream_friend_requests(spark, src, work=work, files_per_trigger=1)
     created = decided.where("created").count()
-    friends = jobs.stream_friends(spark, src, work)
+    friends = jobs.stream_friends(spark, work)
     assert created and friends.count() == table("friend").count() + created
 
     work = tempfile.mkdtemp(prefix="castwise-work-")
