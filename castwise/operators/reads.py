@@ -8,6 +8,8 @@ after each streamer's candidates were cut to k.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,9 +93,13 @@ def friends_watching_popular(friend: DataFrame, app_user: DataFrame, media: Data
     return best.select("user_id", "b.live_id", "b.friends", "b.category_id")
 
 
-def search_top_followed_live(follow_user: DataFrame, media: DataFrame, app_user: DataFrame,
-                             k: int = TOP_K) -> DataFrame:
-    """Per follower: the k most-watched live media of the streamers it follows."""
+def search_top_followed_live(follow_user: DataFrame, media: DataFrame, app_user: DataFrame, k: int = TOP_K,
+                             stage: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
+    """Per follower: the k most-watched live media of the streamers it follows.
+
+    ``stage(df, name)``, when given, stores the streamers' own top k. The join then starts from stored rows,
+    which lets adaptive execution split the followers of a very popular streamer.
+    """
     streamers = app_user.select(F.col("id").alias("streamer_id"),
                                 F.col("username").alias("streamer_username"))
     live = (media.where(F.col("end").isNull())
@@ -103,6 +109,8 @@ def search_top_followed_live(follow_user: DataFrame, media: DataFrame, app_user:
     # every follow edge then meets at most k candidates, however many media a streamer has.
     by_streamer = Window.partitionBy("streamer_id").orderBy(F.desc("viewers"), F.asc("id"))
     live = live.withColumn("_r", F.row_number().over(by_streamer)).where(F.col("_r") <= k).drop("_r")
+    if stage is not None:
+        live = stage(live, "live")
     pairs = follow_user.select(F.col("follower_id").alias("user_id"), "streamer_id").distinct()
     cand = pairs.join(live, "streamer_id")
     by_user = Window.partitionBy("user_id").orderBy(F.desc("viewers"), F.asc("id"))

@@ -7,7 +7,7 @@ Testing every word against every title would be a product of two growing tables.
 titles are indexed by their character n-grams (n = 1..3 as the words need, distinct per title): any literal
 run of a pattern must occur in a matching title, so each word is joined only to the titles
 holding the rarest n-gram of its longest literal run, and the LIKE test then decides
-exactly. Words without a literal character (empty, or wildcards only) use the empty gram,
+exactly. N-grams that no word has are left out before any title is shuffled. Words without a literal character (empty, or wildcards only) use the empty gram,
 which every title holds; their output is every title anyway.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castwise.functions import fold, like_pattern
@@ -38,9 +38,18 @@ def eligible_media(media: DataFrame) -> DataFrame:
     return media.where(F.col("end").isNull() | (F.col("published") == F.lit(True)))
 
 
-def title_index(titles: DataFrame, sizes=(1, 2, 3)) -> DataFrame:
-    """Distinct (id, gram) for every n-gram of each lower-cased title, n in ``sizes``, plus the
-    empty gram when 0 is among them.
+# N-grams of the words are told apart by this many hash values while titles are read, so
+# the table of values that is broadcast can't grow with the words.
+SLOTS = 1 << 18
+
+
+def _slot(gram: str) -> Column:
+    return F.pmod(F.xxhash64(gram), F.lit(SLOTS)).cast("int").alias("slot")
+
+
+def title_index(titles: DataFrame, sizes: set[int], grams: DataFrame) -> DataFrame:
+    """Distinct (id, gram) for the n-grams of each lower-cased title, n in ``sizes``, plus the empty gram when 0 is
+    among them. N-grams that share no hash value with ``grams`` are left out.
 
     Positions are exploded and cut with ``substring``, plain expressions that stay inside
     generated code; the grams of a title are made distinct by a hash aggregate.
@@ -54,7 +63,9 @@ def title_index(titles: DataFrame, sizes=(1, 2, 3)) -> DataFrame:
         pos = F.explode(F.sequence(F.lit(1), F.char_length("lt") - (n - 1))).alias("i")
         parts.append(t.select("id", "lt", pos).select(
             "id", F.substring(F.col("lt"), F.col("i"), F.lit(n)).alias("gram")))
-    return reduce(lambda a, b: a.unionByName(b), parts).distinct()
+    wanted = F.broadcast(grams.select(_slot("gram")).distinct())
+    found = reduce(lambda a, b: a.unionByName(b), parts).select("id", "gram", _slot("gram"))
+    return found.join(wanted, "slot", "left_semi").select("id", "gram").distinct()
 
 
 def _word_runs(words: DataFrame) -> DataFrame:
@@ -65,13 +76,17 @@ def _word_runs(words: DataFrame) -> DataFrame:
     return w.withColumn("klen", F.least(F.lit(GRAM), F.char_length("run")))
 
 
-def _word_keys(w: DataFrame, gram_counts: DataFrame) -> DataFrame:
-    """Per word: the rarest n-gram of its longest literal run ('' when it has none)."""
+def _word_grams(w: DataFrame) -> DataFrame:
+    """Per word: the n-grams of its longest literal run ('' when it has none)."""
     grams = F.expr(
         "CASE WHEN klen = 0 THEN array('') ELSE array_distinct(transform("
         "sequence(1, char_length(run) - klen + 1), i -> substring(run, i, klen))) END")
-    wg = w.select("word", F.explode(grams).alias("gram"))
-    counted = wg.join(gram_counts, "gram", "left").fillna(0, ["cnt"])
+    return w.select("word", F.explode(grams).alias("gram"))
+
+
+def _word_keys(word_grams: DataFrame, gram_counts: DataFrame) -> DataFrame:
+    """Per word: the rarest of its n-grams."""
+    counted = word_grams.join(gram_counts, "gram", "left").fillna(0, ["cnt"])
     return counted.groupBy("word").agg(F.min_by("gram", F.struct("cnt", "gram")).alias("gram"))
 
 
@@ -83,9 +98,10 @@ def search_media(action_log: DataFrame, media: DataFrame, attach_media: DataFram
     runs = _word_runs(words)
     # The gram sizes the words need: at most four values, so collecting them is bounded.
     sizes = {r[0] for r in runs.select("klen").distinct().collect()} or {GRAM}
-    index = title_index(titles, sizes)
+    grams = _word_grams(runs)
+    index = title_index(titles, sizes, grams)
     gram_counts = index.groupBy("gram").agg(F.count(F.lit(1)).alias("cnt"))
-    keys = _word_keys(runs, gram_counts)
+    keys = _word_keys(grams, gram_counts)
     candidates = keys.join(index, "gram").select("word", "id").join(titles, "id")
     pattern = F.concat(F.lit("%"), like_pattern(fold("word")), F.lit("%"))
     by_title = candidates.where(F.like(F.col("lt"), pattern)).select("word", "id")

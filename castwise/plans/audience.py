@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castwise.operators import sessions, similar
+from castwise.operators import activity, sessions, similar
 from castwise.session import new_run_dir
 from castwise.sources import read_table, write_table
 
@@ -37,3 +37,8 @@ def recommend_streamers(spark: SparkSession, folder: str) -> DataFrame:
     """For every follower, streamers like those it follows."""
     audience, found, run = _similar(spark, folder, "recommend_streamers")
     return similar.recommend_streamers(audience, write_table(found, run, "similar"))
+
+
+def active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Different users active per day, week and month."""
+    return activity.active_users(*[read_table(spark, folder, t) for t in ("action_log", "app_user")])

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from castwise.operators import reads, search
-from castwise.sources import read_table
+from castwise.session import new_run_dir
+from castwise.sources import read_table, write_table
 
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -39,7 +40,9 @@ def friends_watching_popular(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_top_followed_live(spark: SparkSession, folder: str) -> DataFrame:
-    return reads.search_top_followed_live(*_tables(spark, folder, "follow_user", "media", "app_user"))
+    run = new_run_dir(spark, "search_top_followed_live")
+    return reads.search_top_followed_live(*_tables(spark, folder, "follow_user", "media", "app_user"),
+                                          stage=lambda df, name: write_table(df, run, name))
 
 
 def search_top_live_by_category(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from castwise.operators import similar
+from castwise.operators import activity, similar
 from castwise.plans import audience as jobs
 from castwise.sources import read_table
 from tests.helpers import assert_same, duck
@@ -64,6 +64,7 @@ def test_sessions_and_audience_match_a_replay(spark, folder):
 
 
 @pytest.mark.parametrize("name,sql", [("similar_streamers", similar.SIMILAR_STREAMERS_SQL),
-                                      ("recommend_streamers", similar.RECOMMEND_STREAMERS_SQL)])
-def test_overlaps_match_reference_sql(spark, folder, name, sql):
+                                      ("recommend_streamers", similar.RECOMMEND_STREAMERS_SQL),
+                                      ("active_users", activity.ACTIVE_USERS_SQL)])
+def test_matches_reference_sql(spark, folder, name, sql):
     assert_same(getattr(jobs, name)(spark, folder), duck(folder), sql)
