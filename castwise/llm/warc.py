@@ -26,6 +26,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castwise.functions import join_frequent
 from castwise.llm.tables import read, staged
 from castwise.session import new_run_dir
 
@@ -127,13 +128,18 @@ def find_revisits(records: DataFrame, least: int = REVISIT_BYTES) -> DataFrame:
     """
     large = records.where(F.col("payload_bytes") >= least)
     order = F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "archive", "place")
-    first = (large.groupBy("payload_digest").agg(F.min(order).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("payload_digest", "first"))
-    return (large.join(first, "payload_digest")
+    first = (large.groupBy("payload_digest").agg(F.min(order).alias("first"), F.count("*").alias("copies"))
+             .where("copies > 1"))
+    return (join_frequent(large, first, ["payload_digest"], records.count())
             .where("archive != first.archive OR place != first.place")
             .select("archive", "place", F.struct(F.col("first.page_id").alias("page_id")).alias("refers_to")))
 
 
+def _spread(archives: DataFrame, count: int) -> DataFrame:
+    """About one archive per task: these rows are small, but what they stand for is not."""
+    return archives.repartition(max(count, 1), "archive")
+
+
 def normalise(records: DataFrame, revisits: DataFrame, folder: str) -> DataFrame:
     """Rewrite each archive with one gzip member per record and a sidecar index.
 
@@ -144,6 +150,7 @@ def normalise(records: DataFrame, revisits: DataFrame, folder: str) -> DataFrame
     archives = (records.select("archive", "place").join(revisits, ["archive", "place"], "left")
                 .groupBy("archive").agg(F.collect_list(F.when(
                     F.col("refers_to").isNotNull(), F.struct("place", "refers_to"))).alias("revisits")))
+    archives = _spread(archives, records.select("archive").distinct().count())
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = FileSystem.from_uri(folder)
@@ -208,7 +215,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return archives.mapInArrow(load, "page_id bigint, url string, payload_bytes bigint, "
+    return _spread(archives, archives.count()).mapInArrow(load, "page_id bigint, url string, payload_bytes bigint, "
                                      "payload_digest string, record_type string, refers_to bigint, html string")
 
 
