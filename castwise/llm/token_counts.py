@@ -21,7 +21,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castwise.llm.tables import read
+from castwise.functions import join_frequent
+from castwise.llm.tables import read, staged
 from castwise.session import new_run_dir
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -111,18 +112,20 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_folder: str,
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    sizes = texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes"))
+    sizes = staged(texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")), "token_counts")
     known = _cached(spark, cache_folder, version)
     # Only the texts' digests are grouped; the texts then meet one small row each.
-    misses = (sizes.groupBy("digest").agg(F.min("doc_id").alias("one"))
-              .join(known, "digest", "left_anti"))
+    distinct = staged(sizes.groupBy("digest").agg(F.min("doc_id").alias("one"), F.count("*").alias("copies")),
+                      "token_counts")
+    misses = distinct.join(known, "digest", "left_anti")
     to_encode = texts.alias("t").join(
         misses.alias("m"), F.expr("t.doc_id <=> m.one AND t.digest = m.digest"), "left_semi")
     new = (to_encode.select("digest", "text").mapInArrow(encode, "digest binary, n_tokens bigint")
            .dropDuplicates(["digest"]))
     new.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache_folder)
     counts = _cached(spark, cache_folder, version).dropDuplicates(["digest"])
-    return sizes.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")
+    counts = distinct.select("digest", "copies").join(counts, "digest")
+    return join_frequent(sizes, counts, ["digest"], sizes.count()).select("doc_id", "n_bytes", "n_tokens")
 
 
 def documents_token_counts(spark: SparkSession, folder: str, tokenizer_file: str | None = None,
