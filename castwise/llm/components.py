@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castwise.functions import join_frequent
 from castwise.llm.tables import staged
 
 
@@ -25,8 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 edges.select("v", "v").distinct())
         before = size
         both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"), F.count("*").alias("copies"))
+        large = join_frequent(both, least, ["u"], 2 * size[0]).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         large = large.distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select("v", "m").union(least.select("u", "m")).toDF("u", "v")
