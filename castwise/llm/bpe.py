@@ -241,8 +241,8 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id",
 
 
 def decode(tokens: DataFrame, rank_file: str) -> DataFrame:
-    """Replace the column ``ids`` by ``bytes``, the UTF-8 text that the ids stand for."""
-    kept = [f for f in tokens.schema.fields if f.name != "ids"]
+    """Replace the column ``ids`` by ``bytes``, the UTF-8 text that the ids stand for, and any ``bytes`` there was."""
+    kept = [f for f in tokens.schema.fields if f.name not in ("ids", "bytes")]
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

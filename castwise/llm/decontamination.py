@@ -15,15 +15,16 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castwise.llm.tables import read
+from castwise.llm.tables import read, staged
 from castwise.llm.words import plain_words, shingle_hashes, text_blocks
 
 WORDS = 5
@@ -126,52 +127,63 @@ def _one_case(column: str) -> Column:
     return F.upper(F.col(column))
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      block: int = ITEMS) -> DataFrame:
-    """doc_id, item_id, similarity and first_word of every benchmark item found in a document.
+def _search(texts: DataFrame, items: DataFrame, block: int) -> DataFrame:
+    """item_id, similarity and first_word of the items found in each text, with the other columns of ``texts``.
 
-    ``items`` has item_id and text. ``first_word`` counts words from 0. Null and empty texts, on either side, match nothing. Repeated documents repeat, and
-    other columns are ignored.
+    The items are read and searched for one block at a time.
     """
-    schema = "doc_id bigint, item_id bigint, similarity double, first_word bigint"
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), _one_case(text_col).alias("text"))
-    spark = docs.sparkSession
-
-    def search(benchmark: Benchmark) -> DataFrame:
+    kept = [c for c in texts.columns if c != "text"]
+    names = [*kept, "item_id", "similarity", "first_word"]
+    schema = ", ".join([*(f"{c} {k}" for c, k in texts.select(*kept).dtypes),
+                        "item_id bigint, similarity double, first_word bigint"])
+
+    def run(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, least = shared.value, min(shared.value.sizes, default=1) * LEAST
+        for batch in batches:
+            rows = []
+            for a, _, data, offsets in text_blocks(batch.column("text")):
+                hashes, cuts = shingles(data, offsets)
+                at = np.minimum(np.searchsorted(known.known, hashes), len(known.known) - 1)
+                hits = known.known[at] == hashes if len(known.known) else np.zeros(len(hashes), bool)
+                total = np.diff(np.r_[0, np.cumsum(hits)][cuts])
+                for i in np.flatnonzero((total > 0) & (total >= least)).tolist():
+                    part = slice(cuts[i], cuts[i + 1])
+                    rows += [(a + i, known.ids[k], value, first)
+                             for k, (value, first) in known.find(hashes[part], hits[part]).items()]
+            texts_at, *found = list(zip(*rows, strict=True)) or [[]] * 4
+            kinds = [pa.int64(), pa.float64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(texts_at, pa.int64())) for c in kept),
+                 *(pa.array(c, k) for c, k in zip(found, kinds, strict=True))], names=names)
+
+    spark = texts.sparkSession
+    queries = items.select(F.col("item_id").cast("long"), _one_case("text").alias("text")).where("text IS NOT NULL")
+    found = spark.createDataFrame([], schema)
+    for benchmark in _blocks(queries, block):
         shared = spark.sparkContext.broadcast(benchmark)
+        found = found.union(staged(texts.mapInArrow(partial(run, shared), schema), "benchmark_matches"))
+        shared.destroy()
+    return found
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, least = shared.value, min(shared.value.sizes, default=1) * LEAST
-            for batch in batches:
-                rows = []
-                for a, b, data, offsets in text_blocks(batch.column("text")):
-                    hashes, cuts = shingles(data, offsets)
-                    at = np.minimum(np.searchsorted(known.known, hashes), len(known.known) - 1)
-                    hits = known.known[at] == hashes if len(known.known) else np.zeros(len(hashes), bool)
-                    total = np.diff(np.r_[0, np.cumsum(hits)][cuts])
-                    for i in np.flatnonzero((total > 0) & (total >= least)).tolist():
-                        part = slice(cuts[i], cuts[i + 1])
-                        doc = batch.column("doc_id")[a + i].as_py()
-                        rows += [(doc, known.ids[k], value, first)
-                                 for k, (value, first) in known.find(hashes[part], hits[part]).items()]
-                columns = list(zip(*rows, strict=True)) or [[]] * 4
-                kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                    names=["doc_id", "item_id", "similarity", "first_word"])
-
-        return texts.mapInArrow(run, schema)
 
-    queries = items.select(F.col("item_id").cast("long"), _one_case("text").alias("text")).where("text IS NOT NULL")
-    found = [search(b) for b in _blocks(queries, block)]
-    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema)
+def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      block: int = ITEMS) -> DataFrame:
+    """doc_id, item_id, similarity and first_word of every benchmark item found in a document.
+
+    ``items`` has item_id and text. ``first_word`` counts words from 0. Null and empty texts, on either
+    side, match nothing. Repeated documents repeat, and other columns are ignored.
+    """
+    return _search(docs.select(F.col(id_col).cast("long").alias("doc_id"), _one_case(text_col).alias("text")), items, block)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    found = benchmark_matches(docs, items, id_col, text_col).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col(f"`{id_col}`") == F.col("_found"), "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", block: int = ITEMS) -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns. Texts decide, so ids may be null or repeat."""
+    key = lambda text: [F.xxhash64(F.lit(seed), text) for seed in (1, 2)]
+    texts = docs.select(*[k.alias(name) for k, name in zip(key(F.col(text_col)), ("key1", "key2"), strict=True)],
+                        _one_case(text_col).alias("text"))
+    found = _search(texts, items, block).select("key1", "key2").distinct()
+    one, two = key(docs[text_col])
+    return docs.join(found, (one == found["key1"]) & (two == found["key2"]), "left_anti")
 
 
 def documents_benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:

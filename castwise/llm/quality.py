@@ -183,12 +183,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Fac
     return model
 
 
-def score_quality(docs: DataFrame, model: FactorisationMachine, text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``score`` from 0 to 1 appended; null texts score as empty ones.
+def score_quality(docs: DataFrame, model: FactorisationMachine, text_col: str = "text",
+                  score_col: str = "score") -> DataFrame:
+    """``docs`` with a column ``score_col`` from 0 to 1 appended; null texts score as empty ones.
 
-    Repeated rows repeat. A column of ``docs`` named score is replaced.
+    Repeated rows repeat. A column of ``docs`` with that name is replaced.
     """
-    fields = [f for f in docs.schema.fields if f.name != "score"]
+    fields = [f for f in docs.schema.fields if f.name != score_col]
     at = [f.name for f in fields].index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,10 +197,10 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, text_col: str =
             for a, b, data, offsets in text_blocks(batch.column(at)):
                 scores = pa.array(model.score(features(data, offsets)), pa.float64())
                 yield pa.RecordBatch.from_arrays([*(c[a:b] for c in batch.columns), scores],
-                                                 names=[*batch.schema.names, "score"])
+                                                 names=[*batch.schema.names, score_col])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    return docs.select(*[F.col(f"`{f.name}`") for f in fields]).mapInArrow(run, f"{kinds}, score double")
+    return docs.select(*[F.col(f"`{f.name}`") for f in fields]).mapInArrow(run, f"{kinds}, `{score_col}` double")
 
 
 def documents_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,10 @@ from castwise.sources.tables import table_path
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
     model = quality.fit_quality(docs, read(spark, folder, "labels", "doc_id", "quality"))
-    return quality.score_quality(docs, model).where(F.col("score") >= quality.REJECTED).drop("score")
+    score = "quality_score"
+    while score in docs.columns:
+        score += "_"
+    return quality.score_quality(docs, model, score_col=score).where(F.col(score) >= quality.REJECTED).drop(score)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
