@@ -6,7 +6,8 @@ parser then expands each cue to the boundaries of its span and validates it.
 
 Kinds, in the order that ties take: ``email``, ``ip`` (parts up to 255), ``card`` (14 to 19 digits
 that pass the Luhn check), ``phone`` (+ and 10 to 15 digits), ``login`` (a URL with a user part, up
-to its at-sign), and ``account`` (the value that follows a cue such as "IBAN" or "account no").
+to its at-sign), and ``account`` (the value that follows a cue such as "IBAN" or "account no"; an IBAN's check
+digits must be right).
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ _DIGITS = re.compile(r"[0-9]+")
 _USER = re.compile(r"[^\s/?#@:]+(?::[^\s/?#@]*)?@")
 _ACCOUNT = re.compile(r"[ :.#=]{0,4}([A-Z]{0,4}[0-9](?:[ -]?[A-Z0-9]){5,32})(?![A-Za-z0-9])")
 _NOT_DIGIT = re.compile(r"[^0-9]")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}")
 
 
 def _automaton() -> ahocorasick.Automaton:
@@ -48,12 +50,19 @@ def _automaton() -> ahocorasick.Automaton:
     for scheme in SCHEMES:
         found.add_word(scheme, ("login", len(scheme)))
     for cue in ACCOUNT_CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(form, ("account", len(form)))
+        found.add_word(cue, ("account", len(cue)))
     found.make_automaton()
     return found
 
 
+def valid_account(value: str) -> bool:
+    """Whether an account number that looks like an IBAN has its check digits right; others pass."""
+    plain = re.sub("[ -]", "", value)
+    if len(plain) < 15 or not _IBAN.match(plain):
+        return True
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
 def passes_luhn(digits: str) -> bool:
     doubled = [int(d) * 2 for d in digits[-2::-2]]
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
@@ -67,7 +76,8 @@ def find_spans(text: str, cues: ahocorasick.Automaton) -> list[tuple[int, int, s
     """
     spans = []
     done = dict.fromkeys(KINDS, 0)  # per kind, where the last candidate ended
-    for last, (cue, length) in cues.iter(text):
+    # Bytes only lower ASCII letters, so all positions stay.
+    for last, (cue, length) in cues.iter(text.encode().lower().decode()):
         at = last - length + 1
         if cue == "digit":
             if at >= done["ip"]:
@@ -104,7 +114,8 @@ def find_spans(text: str, cues: ahocorasick.Automaton) -> list[tuple[int, int, s
                 spans.append((at, m.end(), "login"))
         elif m := _ACCOUNT.match(text, last + 1):
             done["account"] = m.end()
-            spans.append((*m.span(1), "account"))
+            if valid_account(m[1]):
+                spans.append((*m.span(1), "account"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
