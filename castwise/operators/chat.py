@@ -97,10 +97,9 @@ def post_message(attempts: DataFrame, media: DataFrame, follow_user: DataFrame,
 DECISION_COLUMNS = ["seq", "actor_id", "media_id", "allowed", "reason", "message_id"]
 
 
-def post_message_in_order(attempts: DataFrame, ends: DataFrame, follow_changes: DataFrame,
-                          media: DataFrame, follow_user: DataFrame, subscribe: DataFrame,
-                          app_user: DataFrame, chat_message: DataFrame,
-                          deletions: DataFrame | None = None, stage=None) -> DataFrame:
+def decide_in_order(attempts: DataFrame, ends: DataFrame, follow_changes: DataFrame, media: DataFrame,
+                    follow_user: DataFrame, subscribe: DataFrame, app_user: DataFrame,
+                    deletions: DataFrame | None = None) -> DataFrame:
     """Decide attempts in log order: each sees the ends and follow changes of lower seq.
 
     ``ends`` are the applicable end commands (seq, media_id, end) and ``follow_changes``
@@ -156,8 +155,16 @@ def post_message_in_order(attempts: DataFrame, ends: DataFrame, follow_changes:
                          .otherwise(F.col("m_id")))
              .drop("_du", "_dat"))
     reason = decide(f_since, F.col("s_since"), F.col("_actor_known"))
-    decided = a.select("seq", "actor_id", "media_id", "ts", "text", reason.alias("reason")) \
+    return a.select("seq", "actor_id", "media_id", "ts", "text", reason.alias("reason")) \
         .withColumn("allowed", F.col("reason") == "ok")
+
+
+def post_message_in_order(attempts: DataFrame, ends: DataFrame, follow_changes: DataFrame,
+                          media: DataFrame, follow_user: DataFrame, subscribe: DataFrame,
+                          app_user: DataFrame, chat_message: DataFrame,
+                          deletions: DataFrame | None = None, stage=None) -> DataFrame:
+    """The decisions of ``decide_in_order``, with ids for the allowed messages."""
+    decided = decide_in_order(attempts, ends, follow_changes, media, follow_user, subscribe, app_user, deletions)
     if stage is not None:
         decided = stage(decided, "unnumbered")
     return number_allowed(decided, id_base(chat_message)).select(

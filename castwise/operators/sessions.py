@@ -71,16 +71,31 @@ def _seconds(start: str, end: str) -> Column:
                   f"+ extract(MINUTE FROM {between}) * 60 + extract(SECOND FROM {between})")
 
 
-def broadcast_audience(sessions: DataFrame, action_log: DataFrame) -> DataFrame:
-    """Per watched media: viewers, watch_seconds, and peak_viewers with the first time they were reached, peak_at.
+def _timed(sessions: DataFrame, action_log: DataFrame) -> DataFrame:
+    """media_id, user_id, start and end of each session, and whether it is over.
 
     Sessions without start or end count from the first or to the last time in the log.
     """
     span = action_log.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     # The span is one row.
-    timed = sessions.crossJoin(F.broadcast(span)).select(
+    return sessions.crossJoin(F.broadcast(span)).select(
         "media_id", "user_id", F.coalesce("started_at", "first_ts").alias("start"),
         F.coalesce("ended_at", "last_ts").alias("end"), F.col("ended_at").isNotNull().alias("over"))
+
+
+def daily_watch_time(sessions: DataFrame, action_log: DataFrame) -> DataFrame:
+    """media_id, user_id, day and seconds, for days with some; a session over midnight has a part on each day."""
+    days = _timed(sessions, action_log).withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
+    parts = days.select("media_id", "user_id", "day",
+                        F.greatest("start", F.col("day").cast("timestamp_ntz")).alias("start"),
+                        F.least("end", F.date_add("day", 1).cast("timestamp_ntz")).alias("end"))
+    return (parts.where("start < end").groupBy("media_id", "user_id", "day")
+            .agg(F.sum(_seconds("start", "end")).alias("seconds")))
+
+
+def broadcast_audience(sessions: DataFrame, action_log: DataFrame) -> DataFrame:
+    """Per watched media: viewers, watch_seconds, and peak_viewers with the first time they were reached, peak_at."""
+    timed = _timed(sessions, action_log)
     watched = (timed.withColumn("s", _seconds("start", "end")).groupBy("media_id", "user_id").agg(F.sum("s").alias("s"))
                .groupBy("media_id").agg(F.count("*").alias("viewers"), F.sum("s").cast("double").alias("watch_seconds")))
 

@@ -2,14 +2,18 @@
 
 An audience is the set of accounts that follow a streamer. Overlaps are counted from pairs of streamers
 that one account follows, each pair once and summed before the shuffle, so the work grows with the square
-of what a single account follows, never with the size of an audience.
+of what a single account follows, never with the size of an audience. Long follow lists are dealt to many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from castwise.functions.joins import pairs_within
+
 TOP_K = 10
 
 
@@ -18,14 +22,14 @@ def audiences(follow_user: DataFrame) -> DataFrame:
     return follow_user.select("follower_id", "streamer_id").distinct()
 
 
-def similar_streamers(audience: DataFrame, k: int = TOP_K) -> DataFrame:
+def similar_streamers(audience: DataFrame, stage: Callable[[DataFrame, str], DataFrame], k: int = TOP_K) -> DataFrame:
     """Per streamer, the k others with the highest share of followers in both of those in either.
 
-    ``audience`` has distinct rows; ties go to more shared followers, then to the lower id.
+    ``audience`` has distinct rows; ties go to more shared followers, then to the lower id. ``stage`` writes
+    an intermediate table and reads it back.
     """
     sizes = audience.groupBy("streamer_id").agg(F.count("*").alias("size"))
-    other = audience.select("follower_id", F.col("streamer_id").alias("b"))
-    pairs = (audience.withColumnRenamed("streamer_id", "a").join(other, "follower_id").where("a < b")
+    pairs = (pairs_within(audience, "follower_id", "streamer_id", stage)
              .groupBy("a", "b").agg(F.count("*").alias("shared")))
     for side in ("a", "b"):
         pairs = pairs.join(sizes.select(F.col("streamer_id").alias(side), F.col("size").alias(f"size_{side}")), side)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castwise.operators import activity, sessions, similar
+from castwise.operators import activity, chat, follows, reports, sessions, similar, suggestions, watching
 from castwise.session import new_run_dir
 from castwise.sources import read_table, write_table
 
@@ -25,7 +25,7 @@ def broadcast_audience(spark: SparkSession, folder: str) -> DataFrame:
 def _similar(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, DataFrame, str]:
     run = new_run_dir(spark, job)
     audience = write_table(similar.audiences(read_table(spark, folder, "follow_user")), run, "audiences")
-    return audience, similar.similar_streamers(audience), run
+    return audience, similar.similar_streamers(audience, lambda df, name: write_table(df, run, name)), run
 
 
 def similar_streamers(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,3 +42,23 @@ def recommend_streamers(spark: SparkSession, folder: str) -> DataFrame:
 def active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Different users active per day, week and month."""
     return activity.active_users(*[read_table(spark, folder, t) for t in ("action_log", "app_user")])
+
+
+def suggest_friends(spark: SparkSession, folder: str) -> DataFrame:
+    """For every user, people who share friends with them and whom they have not asked yet."""
+    run = new_run_dir(spark, "suggest_friends")
+    return suggestions.suggest_friends(*[read_table(spark, folder, t) for t in ("friend", "app_user")],
+                                       stage=lambda df, name: write_table(df, run, name))
+
+
+def streamer_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch time, viewers, messages and followers gained and lost, per streamer and day."""
+    log, users, media, followed, subscribed = [
+        read_table(spark, folder, t) for t in ("action_log", "app_user", "media", "follow_user", "subscribe")]
+    run = new_run_dir(spark, "streamer_daily_report")
+    changes = write_table(follows.effective_follow_changes(follows.applied_follow_changes(log, users, followed)),
+                          run, "follow_changes")
+    decisions = chat.decide_in_order(chat.chat_attempts(log), watching.valid_end_commands(log, media), changes, media,
+                                     followed, subscribed, users)
+    watched = write_table(viewing_sessions(spark, folder), run, "sessions")
+    return reports.streamer_daily_report(sessions.daily_watch_time(watched, log), decisions, changes, media)

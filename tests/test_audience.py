@@ -4,7 +4,8 @@ from collections import defaultdict
 
 import pytest
 
-from castwise.operators import activity, similar
+from castwise.functions.joins import pairs_within
+from castwise.operators import activity, chat, follows, reports, similar, suggestions
 from castwise.plans import audience as jobs
 from castwise.sources import read_table
 from tests.helpers import assert_same, duck
@@ -65,6 +66,22 @@ def test_sessions_and_audience_match_a_replay(spark, folder):
 
 @pytest.mark.parametrize("name,sql", [("similar_streamers", similar.SIMILAR_STREAMERS_SQL),
                                       ("recommend_streamers", similar.RECOMMEND_STREAMERS_SQL),
+                                      ("suggest_friends", suggestions.SUGGEST_FRIENDS_SQL),
                                       ("active_users", activity.ACTIVE_USERS_SQL)])
 def test_matches_reference_sql(spark, folder, name, sql):
     assert_same(getattr(jobs, name)(spark, folder), duck(folder), sql)
+
+
+def test_daily_report_matches_reference_sql(spark, folder):
+    con = duck(folder)
+    con.register("session", jobs.viewing_sessions(spark, folder).toArrow())
+    con.execute(f"CREATE TABLE decision AS {chat.POST_MESSAGE_IN_ORDER_SQL}")
+    con.execute(f"CREATE TABLE follow_change AS {follows.EFFECTIVE_FOLLOW_SQL}")
+    assert_same(jobs.streamer_daily_report(spark, folder), con, reports.STREAMER_DAILY_REPORT_SQL)
+
+
+def test_pairs_of_a_large_group_are_whole(spark):
+    rows = spark.createDataFrame([("large", i) for i in range(40)] + [("small", 3), ("small", 5), ("one", 1)],
+                                 "team string, person long")
+    got = sorted(tuple(r) for r in pairs_within(rows, "team", "person", lambda df, name: df, tile=7).collect())
+    assert got == sorted([(a, b) for a in range(40) for b in range(a + 1, 40)] + [(3, 5)])
