@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castwise.schema import ACTION_KINDS
@@ -20,9 +21,12 @@ def dedupe_actions(action_log: DataFrame) -> DataFrame:
     return action_log.distinct()
 
 
-def commands(action_log: DataFrame, *kinds: str) -> DataFrame:
-    """The distinct commands of the given kinds (filtered first, so less is shuffled)."""
-    return dedupe_actions(action_log.where(F.col("kind").isin(*kinds)))
+def commands(action_log: DataFrame, *kinds: str, columns: Sequence[str | Column] = ("*",)) -> DataFrame:
+    """The distinct commands of the given kinds, with the given columns (``seq`` among them).
+
+    Rows and columns are chosen first, so less is shuffled.
+    """
+    return dedupe_actions(action_log.where(F.col("kind").isin(*kinds)).select(*columns))
 
 
 def known_ids(table: DataFrame, column: str = "id", alias: str = "_known") -> DataFrame:

@@ -22,7 +22,7 @@ MAX_TEXT_BYTES = 255
 
 def chat_attempts(action_log: DataFrame) -> DataFrame:
     """Distinct chat commands: seq, ts, actor_id, media_id, text."""
-    return commands(action_log, "chat").select("seq", "ts", "actor_id", "media_id", "text")
+    return commands(action_log, "chat", columns=["seq", "ts", "actor_id", "media_id", "text"])
 
 
 def earliest_since(edges: DataFrame, alias: str) -> DataFrame:

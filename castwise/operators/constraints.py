@@ -146,9 +146,8 @@ CHECKS = [check_not_null, check_enum, check_length, check_primary_key, check_uni
 
 
 def validate(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every violation of every check, as one distinct table."""
-    spark = next(iter(tables.values())).sparkSession
-    return _union([check(tables) for check in CHECKS], spark)
+    """Every violation of every check, once each: a check repeats none, and no two share a rule."""
+    return reduce(DataFrame.unionByName, [check(tables) for check in CHECKS])
 
 
 # Reference SQL (DuckDB dialect): one SELECT per rule and column, built from the same

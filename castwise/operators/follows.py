@@ -26,9 +26,9 @@ def applied_follow_changes(action_log: DataFrame, app_user: DataFrame, follow_us
     ``initial`` tells whether the edge exists before the first command; ``edges``
     (follower_id, streamer_id, _initial) overrides the edges derived from ``follow_user``.
     """
-    c = commands(action_log, "follow", "unfollow").select(
+    c = commands(action_log, "follow", "unfollow", columns=[
         "seq", "ts", F.col("actor_id").alias("follower_id"),
-        F.col("target_user_id").alias("streamer_id"), (F.col("kind") == "follow").alias("is_follow"))
+        F.col("target_user_id").alias("streamer_id"), (F.col("kind") == "follow").alias("is_follow")])
     c = c.where(F.col("streamer_id").isNotNull() & ~(F.col("is_follow") & F.col("ts").isNull()))
     users = known_ids(app_user)
     c = with_flag(c, "follower_id", users, "_f_ok")

@@ -19,8 +19,8 @@ def _pair(a: str, b: str):
 
 def friend_requests(action_log: DataFrame) -> DataFrame:
     """Distinct friend-request commands: seq, sender_id, receiver_id."""
-    return commands(action_log, "friend_request").select(
-        "seq", F.col("actor_id").alias("sender_id"), F.col("target_user_id").alias("receiver_id"))
+    return commands(action_log, "friend_request", columns=[
+        "seq", F.col("actor_id").alias("sender_id"), F.col("target_user_id").alias("receiver_id")])
 
 
 def existing_pairs(friend: DataFrame) -> DataFrame:

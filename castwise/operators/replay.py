@@ -41,7 +41,7 @@ class Replay:
 
 def deletions(log: DataFrame, app_user: DataFrame) -> DataFrame:
     """(user_id, deleted_at): the first delete command of each existing account."""
-    d = (commands(log, "delete_user").groupBy(F.col("actor_id").alias("user_id"))
+    d = (log.where("kind = 'delete_user'").groupBy(F.col("actor_id").alias("user_id"))
          .agg(F.min("seq").alias("deleted_at")))
     return d.join(app_user.select(F.col("id").alias("user_id")).distinct(), "user_id", "left_semi")
 
@@ -68,7 +68,7 @@ def _watch_intervals(log: DataFrame, users: DataFrame, media: DataFrame, dels: D
     command's seq, or before all for the stored value) until its next applied command, its
     deletion, or forever.
     """
-    cmds = commands(log, "watch").select("seq", "actor_id", F.col("media_id").alias("new_id"))
+    cmds = commands(log, "watch", columns=["seq", "actor_id", F.col("media_id").alias("new_id")])
     cmds = cmds.join(users.select(F.col("id").alias("actor_id")), "actor_id")
     cmds = _alive(cmds, "actor_id", dels, "_a_ok")
     cmds = with_flag(cmds, "new_id", known_ids(media), "_m_known")

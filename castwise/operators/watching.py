@@ -20,7 +20,7 @@ def applied_watch_changes(action_log: DataFrame, app_user: DataFrame, media: Dat
 
     Skipped: actors that are not users, and a non-null media that does not exist.
     """
-    changes = commands(action_log, "watch").select("seq", "actor_id", F.col("media_id").alias("new_id"))
+    changes = commands(action_log, "watch", columns=["seq", "actor_id", F.col("media_id").alias("new_id")])
     users = app_user.select(F.col("id").alias("actor_id"), F.col("watching_id").alias("stored_id"))
     changes = changes.join(users, "actor_id")
     changes = with_flag(changes, "new_id", known_ids(media), "_media_ok")
@@ -88,7 +88,7 @@ def apply_watching(app_user: DataFrame, media: DataFrame, applied: DataFrame,
 
 def valid_end_commands(action_log: DataFrame, media: DataFrame) -> DataFrame:
     """End commands that apply: seq, media_id, end (ts to the second), published."""
-    cmds = (commands(action_log, "end_live")
+    cmds = (commands(action_log, "end_live", columns=["seq", "ts", "media_id", "publish"])
             .where(F.col("ts").isNotNull() & F.col("publish").isNotNull()))
     cmds = cmds.join(media.select(F.col("id").alias("media_id")), "media_id")
     return cmds.select("seq", "media_id", trunc_seconds("ts").alias("end"),
