@@ -29,6 +29,18 @@ def test_views_and_one_id_functions_agree_with_all_ids_results(spark, folder):
     assert got == want
 
 
+def test_friend_functions_agree_with_all_ids_results(spark, folder):
+    register_views(spark, load_tables(spark, folder, list(TABLES)))
+    for view, function in (("accepted_friends", "accepted_friends_of"),
+                           ("search_friends_watching", "search_friends_watching_for")):
+        all_ids = spark.table(view)
+        user = all_ids.agg(F.min("user_id")).first()[0]
+        got = spark.sql(f"SELECT * FROM {function}(:u)", args={"u": user})
+        want = all_ids.where(F.col("user_id") == user).select(*got.columns)
+        assert want.count() > 0 and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+        assert spark.sql(f"SELECT * FROM {function}(:u)", args={"u": -1}).count() == 0
+
+
 def test_parameter_named_like_a_column_still_filters(spark, folder):
     register_views(spark, load_tables(spark, folder, list(TABLES)))
     total = spark.sql("SELECT count(*) FROM category_viewers").first()[0]
