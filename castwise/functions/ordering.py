@@ -29,9 +29,11 @@ def carry_forward(df: DataFrame, keys: list[str], order: str, value: str, out: s
     """
     bucket = "_cf_bucket"
     direction, nearest = (F.desc, F.min_by) if backward else (F.asc, F.max_by)
+    # A null-safe join compares keys in this form, so the rows stay where the window has put them.
+    parts = [p for k in keys for p in (F.coalesce(F.col(k), F.lit(0).cast(df.schema[k].dataType)), F.col(k).isNull())]
     d = df.withColumn(bucket, F.floor(F.col(order) / F.lit(width)) if ranges is None else ranges)
     upper = 0 if include_self else -1
-    inside = (Window.partitionBy(*keys, bucket).orderBy(direction(order))
+    inside = (Window.partitionBy(*parts, bucket).orderBy(direction(order))
               .rowsBetween(Window.unboundedPreceding, upper))
     d = d.withColumn("_cf_inside", F.last(value, ignorenulls=True).over(inside))
     summary = (d.groupBy(*keys, bucket)

@@ -10,7 +10,7 @@ becomes 'invalid'. Streamers get no exemption in their own chat.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castwise.functions import carry_forward, dense_ids, fold, trunc_seconds
@@ -32,22 +32,28 @@ def earliest_since(edges: DataFrame, alias: str) -> DataFrame:
             .agg(F.min("begin").alias(alias)))
 
 
+def with_text_faults(attempts: DataFrame) -> DataFrame:
+    """Add what the rules ask of the text, so that a decision that nobody stores can leave the text behind."""
+    return attempts.withColumns({
+        "_long_text": F.coalesce(F.char_length("text") > MAX_PARAM_CHARS, F.lit(False)),
+        "_bad_text": F.col("text").isNull() | (F.octet_length("text") > MAX_TEXT_BYTES)})
+
+
 def decide(follow_since: Column, sub_since: Column, actor_known: Column) -> Column:
-    """The reason of an attempt row joined with its media's state (m_id, end, chat_mode,
+    """The reason of an attempt row (``with_text_faults``) joined with its media's state (m_id, end, chat_mode,
     chat_mode_age) and the since times of its follow and its subscription."""
     mode = fold("chat_mode")
     is_follow = mode == "follow_only"
     since = F.when(is_follow, follow_since).otherwise(sub_since)
     age = F.timestamp_diff("SECOND", since, trunc_seconds("ts"))
-    first = (F.when(F.col("ts").isNull() | (F.char_length("text") > MAX_PARAM_CHARS), "invalid")
+    first = (F.when(F.col("ts").isNull() | F.col("_long_text"), "invalid")
              .when(F.col("m_id").isNull(), "unknown_media")
              .when(F.col("end").isNotNull(), "ended")
              .when(F.col("chat_mode").isNull(), "ok")
              .when(since.isNull(), F.when(is_follow, "not_follower").otherwise("not_subscriber"))
              .when(F.col("chat_mode_age").isNotNull() & (age < F.col("chat_mode_age")), "too_recent")
              .otherwise("ok"))
-    bad_row = F.col("text").isNull() | (F.octet_length("text") > MAX_TEXT_BYTES) | ~actor_known
-    return F.when((first == "ok") & bad_row, "invalid").otherwise(first)
+    return F.when((first == "ok") & (F.col("_bad_text") | ~actor_known), "invalid").otherwise(first)
 
 
 def id_base(chat_message: DataFrame) -> DataFrame:
@@ -77,7 +83,7 @@ def post_message(attempts: DataFrame, media: DataFrame, follow_user: DataFrame,
     """
     m = media.select(F.col("id").alias("m_id"), "end", "chat_mode", "chat_mode_age",
                      F.col("streamer_id").alias("m_streamer"))
-    a = attempts.join(m, attempts["media_id"] == m["m_id"], "left")
+    a = with_text_faults(attempts).join(m, attempts["media_id"] == m["m_id"], "left")
     fs = earliest_since(follow_user, "f_since")
     ss = earliest_since(subscribe, "s_since")
     a = (a.join(fs, (F.col("actor_id") == F.col("f_since_f")) & (F.col("m_streamer") == F.col("f_since_s")), "left")
@@ -104,42 +110,37 @@ def decide_in_order(attempts: DataFrame, ends: DataFrame, follow_changes: DataFr
 
     ``ends`` are the applicable end commands (seq, media_id, end) and ``follow_changes``
     the effective follow changes (seq, follower_id, streamer_id, is_follow, ts). An
-    attempt's media state is the last end before it (else the stored one); its follow is
+    attempt's media state is the last end before it (else the stored one), found by a
+    skew-safe carry-forward, so the hot broadcast's attempts are spread over many tasks. Its follow is
     the last effective change of its pair before it: a follow inserted the edge at that
-    second, an unfollow removed it; without one, the stored edge counts. Both lookups are
-    skew-safe carry-forwards over one timeline per key, so the hot broadcast's attempts
-    are spread over many tasks.
+    second, an unfollow removed it; without one, the stored edge counts. One account's attempts and
+    follows with one streamer are few, so a window per pair stays small. Attempts go through both timelines themselves.
 
     ``deletions`` (user_id, deleted_at) are accounts deleted by earlier commands: after its
     deletion an account is no user, and its broadcasts no longer exist.
     """
+    # Media state as of each attempt.
+    asks = with_text_faults(attempts).withColumns({
+        "_v": F.lit(None).cast("struct<end:timestamp_ntz>"), "_attempt": F.lit(True)})
+    marks = ends.select("seq", "media_id", F.struct("end").alias("_v"))
+    a = (carry_forward(asks.unionByName(marks, allowMissingColumns=True), ["media_id"], "seq", "_v", "_end_asof")
+         .where("_attempt").drop("_v"))
     m = media.select(F.col("id").alias("m_id"), F.col("end").alias("_stored_end"), "chat_mode",
                      "chat_mode_age", F.col("streamer_id").alias("m_streamer"))
-    a = attempts.join(m, attempts["media_id"] == m["m_id"], "left").withColumn("_attempt", F.lit(True))
-
-    # Media state as of each attempt.
-    asks = a.select("seq", "media_id", F.lit(None).cast("struct<end:timestamp_ntz>").alias("_v"),
-                    F.lit(True).alias("_attempt"))
-    marks = ends.select("seq", "media_id", F.struct("end").alias("_v"), F.lit(False).alias("_attempt"))
-    media_asof = (carry_forward(asks.unionByName(marks), ["media_id"], "seq", "_v", "_end_asof")
-                  .where("_attempt").select(F.col("seq").alias("_s1"), "_end_asof"))
+    a = a.join(m, a["media_id"] == m["m_id"], "left")
 
     # Follow edge as of each attempt.
-    fasks = a.select("seq", F.col("actor_id").alias("follower_id"), F.col("m_streamer").alias("streamer_id"),
-                     F.lit(None).cast("struct<since:timestamp_ntz>").alias("_v"), F.lit(True).alias("_attempt"))
-    fmarks = follow_changes.select(
-        "seq", "follower_id", "streamer_id",
-        F.struct(F.when(F.col("is_follow"), trunc_seconds("ts")).alias("since")).alias("_v"),
-        F.lit(False).alias("_attempt"))
-    follow_asof = (carry_forward(fasks.unionByName(fmarks), ["follower_id", "streamer_id"], "seq", "_v",
-                                 "_follow_asof")
-                   .where("_attempt").select(F.col("seq").alias("_s2"), "_follow_asof"))
+    marks = follow_changes.select(
+        "seq", F.col("follower_id").alias("actor_id"), F.col("streamer_id").alias("m_streamer"),
+        F.struct(F.when(F.col("is_follow"), trunc_seconds("ts")).alias("since")).alias("_change"))
+    pair = Window.partitionBy("actor_id", "m_streamer").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    a = (a.withColumn("_change", F.lit(None).cast("struct<since:timestamp_ntz>"))
+         .unionByName(marks, allowMissingColumns=True)
+         .withColumn("_follow_asof", F.last("_change", ignorenulls=True).over(pair)).where("_attempt").drop("_change"))
 
     fs = earliest_since(follow_user, "f_since0")
     ss = earliest_since(subscribe, "s_since")
-    a = (a.join(media_asof, a["seq"] == media_asof["_s1"], "left")
-         .join(follow_asof, a["seq"] == follow_asof["_s2"], "left")
-         .join(fs, (F.col("actor_id") == F.col("f_since0_f")) & (F.col("m_streamer") == F.col("f_since0_s")), "left")
+    a = (a.join(fs, (F.col("actor_id") == F.col("f_since0_f")) & (F.col("m_streamer") == F.col("f_since0_s")), "left")
          .join(ss, (F.col("actor_id") == F.col("s_since_f")) & (F.col("m_streamer") == F.col("s_since_s")), "left"))
     a = a.withColumn("end", F.when(F.col("_end_asof").isNotNull(), F.col("_end_asof.end"))
                      .otherwise(F.col("_stored_end")))

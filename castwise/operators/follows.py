@@ -7,10 +7,10 @@ anything else changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from castwise.functions import carry_forward, latest_per_key, trunc_seconds
+from castwise.functions import latest_per_key, trunc_seconds
 from castwise.operators.actions import commands, known_ids, with_flag
 
 
@@ -40,11 +40,13 @@ def applied_follow_changes(action_log: DataFrame, app_user: DataFrame, follow_us
 
 
 def effective_follow_changes(applied: DataFrame) -> DataFrame:
-    """Changes that insert or delete an edge: seq, counter, actor_id, old_id, new_id, ts, is_follow."""
-    c = applied.withColumn("_v", F.struct(F.col("is_follow").alias("v")))
-    c = carry_forward(c, ["follower_id", "streamer_id"], "seq", "_v", "_prev")
-    before = F.when(F.col("_prev").isNull(), F.col("initial")).otherwise(F.col("_prev.v"))
-    c = c.where(before != F.col("is_follow"))
+    """Changes that insert or delete an edge: seq, counter, actor_id, old_id, new_id, ts, is_follow.
+
+    One account's commands about one streamer are few, so a window per pair stays small.
+    """
+    pair = Window.partitionBy("follower_id", "streamer_id").orderBy("seq")
+    c = applied.withColumn("_before", F.coalesce(F.lag("is_follow").over(pair), "initial"))
+    c = c.where(F.col("_before") != F.col("is_follow"))
     return c.select(
         "seq", F.lit("followers").alias("counter"), F.col("follower_id").alias("actor_id"),
         F.when(~F.col("is_follow"), F.col("streamer_id")).alias("old_id"),

@@ -10,18 +10,15 @@ from pyspark.sql import functions as F
 FIGURES = ["watch_seconds", "viewers", "messages", "followers_gained", "followers_lost"]
 
 
-def streamer_daily_report(watch_time: DataFrame, decisions: DataFrame, follow_changes: DataFrame,
+def streamer_daily_report(watched: DataFrame, decisions: DataFrame, follow_changes: DataFrame,
                           media: DataFrame) -> DataFrame:
     """streamer_id, day, watch_seconds, viewers, messages, followers_gained and followers_lost.
 
-    ``watch_time`` has the seconds per media, user and day; ``decisions`` the decided chat attempts;
+    ``watched`` has watch_seconds and viewers per streamer and day; ``decisions`` the decided chat attempts;
     ``follow_changes`` the follows and unfollows that changed something. An unfollow without a time is on no day.
     Days without any figure above zero have no row. Each source is summed up by itself first.
     """
     owner = media.select(F.col("id").alias("media_id"), "streamer_id")
-    watched = (watch_time.join(owner, "media_id").groupBy("streamer_id", "day", "user_id").agg(F.sum("seconds").alias("s"))
-               .groupBy("streamer_id", "day").agg(F.sum("s").cast("double").alias("watch_seconds"),
-                                                  F.count("*").alias("viewers")))
     written = (decisions.where("allowed").groupBy("media_id", F.to_date("ts").alias("day")).agg(F.count("*").alias("messages"))
                .join(owner, "media_id").select("streamer_id", "day", "messages"))
     followed = (follow_changes.where("ts IS NOT NULL").groupBy("streamer_id", F.to_date("ts").alias("day"))

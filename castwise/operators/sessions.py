@@ -83,14 +83,49 @@ def _timed(sessions: DataFrame, action_log: DataFrame) -> DataFrame:
         F.coalesce("ended_at", "last_ts").alias("end"), F.col("ended_at").isNotNull().alias("over"))
 
 
-def daily_watch_time(sessions: DataFrame, action_log: DataFrame) -> DataFrame:
-    """media_id, user_id, day and seconds, for days with some; a session over midnight has a part on each day."""
-    days = _timed(sessions, action_log).withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
-    parts = days.select("media_id", "user_id", "day",
-                        F.greatest("start", F.col("day").cast("timestamp_ntz")).alias("start"),
-                        F.least("end", F.date_add("day", 1).cast("timestamp_ntz")).alias("end"))
-    return (parts.where("start < end").groupBy("media_id", "user_id", "day")
-            .agg(F.sum(_seconds("start", "end")).alias("seconds")))
+def daily_audience(sessions: DataFrame, action_log: DataFrame, media: DataFrame) -> DataFrame:
+    """Per streamer and day with some watch time: streamer_id, day, watch_seconds and viewers.
+
+    A session over midnight counts on each day for its part. Long sessions are not cut into days: each adds its first
+    and last part, and a step up and down for the whole days between. Users count likewise from the first day
+    of a session that no earlier session of theirs with the streamer reached. Only the sums per streamer and day are
+    spread out over the days.
+    """
+    owner = media.select(F.col("id").alias("media_id"), "streamer_id")
+    timed = (_timed(sessions, action_log).where("start < end").join(owner, "media_id")
+             .select("streamer_id", "user_id", "start", "end", F.to_date("start").alias("first"),
+                     F.to_date(F.expr("end - INTERVAL '0.000001' SECOND")).alias("last")))
+
+    def step(day: Column | str, seconds: Column | None = None, whole: int = 0, viewers: int = 0) -> Column:
+        return F.struct((F.col(day) if isinstance(day, str) else day).alias("day"),
+                        (F.lit(0) if seconds is None else seconds).cast("decimal(18,6)").alias("seconds"),
+                        F.lit(whole).alias("whole"), F.lit(viewers).alias("viewers"))
+
+    def summed(rows: DataFrame, steps: Column) -> DataFrame:
+        return rows.select("streamer_id", F.explode(steps).alias("s")).groupBy("streamer_id", "s.day").agg(
+            *[F.sum(f"s.{c}").alias(c) for c in ("seconds", "whole", "viewers")])
+
+    after_first = F.date_add("first", 1)
+    times = summed(timed.withColumn("midnight", after_first.cast("timestamp_ntz"))
+                   .withColumn("last_midnight", F.col("last").cast("timestamp_ntz")),
+                   F.when(F.col("first") == F.col("last"), F.array(step("first", _seconds("start", "end"))))
+                   .otherwise(F.array(step("first", _seconds("start", "midnight")), step(after_first, whole=1),
+                                      step("last", _seconds("last_midnight", "end"), whole=-1))))
+    earlier = Window.partitionBy("streamer_id", "user_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    stays = (timed.groupBy("streamer_id", "user_id", "first").agg(F.max("last").alias("last"))
+             .withColumn("first", F.greatest("first", F.date_add(F.max("last").over(earlier), 1))).where("first <= last"))
+    users = summed(stays, F.array(step("first", viewers=1), step(F.date_add("last", 1), viewers=-1)))
+
+    days = times.union(users).groupBy("streamer_id", "day").agg(
+        *[F.sum(c).alias(c) for c in ("seconds", "whole", "viewers")])
+    by_day = Window.partitionBy("streamer_id").orderBy("day")
+    days = days.select("streamer_id", "day", "seconds", F.sum("whole").over(by_day).alias("whole"),
+                       F.sum("viewers").over(by_day).alias("viewers"), F.lead("day").over(by_day).alias("next"))
+    return (days.where("viewers > 0")
+            .withColumn("on", F.explode(F.sequence("day", F.date_sub("next", 1))))
+            .select("streamer_id", F.col("on").alias("day"),
+                    (F.when(F.col("on") == F.col("day"), F.col("seconds")).otherwise(0) + F.col("whole") * 86400)
+                    .cast("double").alias("watch_seconds"), "viewers"))
 
 
 def broadcast_audience(sessions: DataFrame, action_log: DataFrame) -> DataFrame:

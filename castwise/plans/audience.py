@@ -61,4 +61,4 @@ def streamer_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     decisions = chat.decide_in_order(chat.chat_attempts(log), watching.valid_end_commands(log, media), changes, media,
                                      followed, subscribed, users)
     watched = write_table(viewing_sessions(spark, folder), run, "sessions")
-    return reports.streamer_daily_report(sessions.daily_watch_time(watched, log), decisions, changes, media)
+    return reports.streamer_daily_report(sessions.daily_audience(watched, log, media), decisions, changes, media)

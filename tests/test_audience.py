@@ -1,11 +1,12 @@
 """Sessions are compared with a plain replay of the log, overlaps with reference SQL."""
 
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 
 from castwise.functions.joins import pairs_within
-from castwise.operators import activity, chat, follows, reports, similar, suggestions
+from castwise.operators import activity, chat, follows, reports, sessions, similar, suggestions
 from castwise.plans import audience as jobs
 from castwise.sources import read_table
 from tests.helpers import assert_same, duck
@@ -80,6 +81,22 @@ def test_daily_report_matches_reference_sql(spark, folder):
     assert_same(jobs.streamer_daily_report(spark, folder), con, reports.STREAMER_DAILY_REPORT_SQL)
 
 
+def test_long_sessions_are_joined_whole_and_count_on_each_day(spark):
+    at = lambda day, hour: datetime(2026, 3, day, hour)
+    found = spark.createDataFrame([
+        (1, 10, at(1, 12), at(4, 6)), (1, 11, at(4, 6), at(4, 8)), (2, 11, at(2, 0), at(3, 0)), (2, 10, at(5, 1), at(5, 1)),
+        (3, 12, None, at(2, 1)), (3, 10, at(6, 23), None)],
+        "user_id long, media_id long, started_at timestamp_ntz, ended_at timestamp_ntz")
+    log = spark.createDataFrame([(at(1, 0),), (at(7, 2),)], "ts timestamp_ntz")
+    media = spark.createDataFrame([(10, 7), (11, 7), (12, 8)], "id long, streamer_id long")
+    result = sessions.daily_audience(found, log, media)
+    assert {(r[0], r[1].day, r[2] / 3600, r[3]) for r in result.collect()} == {
+        (7, 1, 12, 1), (7, 2, 48, 2), (7, 3, 24, 1), (7, 4, 8, 1), (7, 6, 1, 1), (7, 7, 2, 1), (8, 1, 24, 1), (8, 2, 1, 1)}
+    # Days are spread out last, from sums: above that step no plan node works on users.
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert "sequence(" in plan and "user_id" not in plan[:plan.index("sequence(")]
+
+
 def test_pairs_of_a_large_group_are_whole(spark):
     rows = spark.createDataFrame([("large", i) for i in range(40)] + [("small", 3), ("small", 5), ("one", 1)],
                                  "team string, person long")
