@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from castwise.operators.bulk import bulk_insert
 from castwise.operators.constraints import validate
 from castwise.plans.bulk import initial_load, insert_into
 from castwise.schema import SNAPSHOT_TABLES, TABLES
@@ -63,3 +64,11 @@ def test_loaded_tables_keep_all_rules_and_no_row_is_lost(spark, folder, monkeypa
     refused, given = load_tables(spark, f"{runs[0]}/rejected", SNAPSHOT_TABLES), load_tables(spark, folder, SNAPSHOT_TABLES)
     for t in SNAPSHOT_TABLES:
         assert loaded[t].count() + refused[t].count() == given[t].count()
+
+
+def test_whole_rows_are_staged_once(spark):
+    staged = {}
+    empty = {t: spark.createDataFrame([], TABLES[t]) for t in SNAPSHOT_TABLES}
+    bulk_insert(empty, empty, lambda df, name: staged.setdefault(name, spark.createDataFrame([], df.schema)))
+    assert [name for name, df in staged.items() if "password" in df.columns] == ["new_app_user"]
+    assert [name for name, df in staged.items() if "text" in df.columns] == ["new_chat_message"]
