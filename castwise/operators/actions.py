@@ -21,12 +21,14 @@ def dedupe_actions(action_log: DataFrame) -> DataFrame:
     return action_log.distinct()
 
 
-def commands(action_log: DataFrame, *kinds: str, columns: Sequence[str | Column] = ("*",)) -> DataFrame:
+def commands(action_log: DataFrame, *kinds: str, columns: Sequence[str | Column] = ("*",),
+             copies: bool = True) -> DataFrame:
     """The distinct commands of the given kinds, with the given columns (``seq`` among them).
 
-    Rows and columns are chosen first, so less is shuffled.
+    Rows and columns are chosen first, so less is shuffled. Nothing is, if the log has no ``copies`` any more.
     """
-    return dedupe_actions(action_log.where(F.col("kind").isin(*kinds)).select(*columns))
+    chosen = action_log.where(F.col("kind").isin(*kinds)).select(*columns)
+    return dedupe_actions(chosen) if copies else chosen
 
 
 def known_ids(table: DataFrame, column: str = "id", alias: str = "_known") -> DataFrame:

@@ -20,9 +20,9 @@ MAX_PARAM_CHARS = 128
 MAX_TEXT_BYTES = 255
 
 
-def chat_attempts(action_log: DataFrame) -> DataFrame:
+def chat_attempts(action_log: DataFrame, copies: bool = True) -> DataFrame:
     """Distinct chat commands: seq, ts, actor_id, media_id, text."""
-    return commands(action_log, "chat", columns=["seq", "ts", "actor_id", "media_id", "text"])
+    return commands(action_log, "chat", columns=["seq", "ts", "actor_id", "media_id", "text"], copies=copies)
 
 
 def earliest_since(edges: DataFrame, alias: str) -> DataFrame:
@@ -164,11 +164,15 @@ def post_message_in_order(attempts: DataFrame, ends: DataFrame, follow_changes:
                           media: DataFrame, follow_user: DataFrame, subscribe: DataFrame,
                           app_user: DataFrame, chat_message: DataFrame,
                           deletions: DataFrame | None = None, stage=None) -> DataFrame:
-    """The decisions of ``decide_in_order``, with ids for the allowed messages."""
-    decided = decide_in_order(attempts, ends, follow_changes, media, follow_user, subscribe, app_user, deletions)
+    """The decisions of ``decide_in_order``, with ids for the allowed messages.
+
+    Texts are joined to the finished decisions, so that they are moved once.
+    """
+    decided = decide_in_order(attempts, ends, follow_changes, media, follow_user, subscribe, app_user,
+                              deletions).drop("text")
     if stage is not None:
         decided = stage(decided, "unnumbered")
-    return number_allowed(decided, id_base(chat_message)).select(
+    return number_allowed(decided, id_base(chat_message)).join(attempts.select("seq", "text"), "seq").select(
         "seq", "actor_id", "media_id", "allowed", "reason", "message_id", "ts", "text")
 
 

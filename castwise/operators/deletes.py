@@ -57,9 +57,9 @@ def cascade_delete(tables: dict[str, DataFrame], table: str, keys: DataFrame, st
 
     Keys are ids, or tag names compared after lower-casing. Tables absent from ``tables``
     are taken as having nothing to delete. ``stage(df, name)``, when given, stores the sets
-    of removed keys once; every table's delete reads them.
+    of removed keys and what counters lose once; every table's delete reads them.
     """
-    keep = stage or (lambda df, name: df)
+    store = stage or (lambda df, name: df)
     if table not in DELETABLE:
         raise ValueError(f"cannot delete from {table}")
     t = tables
@@ -76,10 +76,10 @@ def cascade_delete(tables: dict[str, DataFrame], table: str, keys: DataFrame, st
         col = fold("name") if name == "tag" else F.col("id")
         return _ids(_in(t[name], col, root).select(col.alias("_x")), "_x")
 
-    users, cats, teams, tags = (keep(gone(n), f"removed_{n}") if n == table else gone(n)
+    users, cats, teams, tags = (store(gone(n), f"removed_{n}") if n == table else gone(n)
                                 for n in ("app_user", "category", "team", "tag"))
     media = t["media"]
-    doomed_media = keep(_ids(reduce(lambda a, b: a.unionByName(b), [
+    doomed_media = store(_ids(reduce(lambda a, b: a.unionByName(b), [
         _in(media, "id", root).select("id") if table == "media" else media.select("id").limit(0),
         _in(media, "streamer_id", users).select("id"),
         _in(media, "category_id", cats).select("id")])), "removed_media")
@@ -117,10 +117,11 @@ def cascade_delete(tables: dict[str, DataFrame], table: str, keys: DataFrame, st
         survivors[name] = keep
 
     # Survivors' counters: followers once per removed follow edge, viewers once per removed watcher.
-    lost_edges = (removed["follow_user"].select("follower_id", "streamer_id").distinct()
-                  .groupBy(F.col("streamer_id").alias("_s")).agg(F.count(F.lit(1)).alias("_lost")))
-    lost_watchers = (removed["app_user"].where(F.col("watching_id").isNotNull())
-                     .groupBy(F.col("watching_id").alias("_m")).agg(F.count(F.lit(1)).alias("_lost")))
+    # Stored, they are known to be small, so the tables need not be shuffled for them.
+    lost_edges = store(removed["follow_user"].select("follower_id", "streamer_id").distinct()
+                       .groupBy(F.col("streamer_id").alias("_s")).agg(F.count(F.lit(1)).alias("_lost")), "lost_edges")
+    lost_watchers = store(removed["app_user"].where(F.col("watching_id").isNotNull())
+                          .groupBy(F.col("watching_id").alias("_m")).agg(F.count(F.lit(1)).alias("_lost")), "lost_watchers")
 
     u = survivors["app_user"]
     u = (u.join(lost_edges, u["id"] == lost_edges["_s"], "left")

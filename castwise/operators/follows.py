@@ -20,7 +20,7 @@ def existing_edges(follow_user: DataFrame) -> DataFrame:
 
 
 def applied_follow_changes(action_log: DataFrame, app_user: DataFrame, follow_user: DataFrame,
-                           edges: DataFrame | None = None) -> DataFrame:
+                           edges: DataFrame | None = None, copies: bool = True) -> DataFrame:
     """Follow/unfollow commands that apply: seq, ts, follower_id, streamer_id, is_follow, initial.
 
     ``initial`` tells whether the edge exists before the first command; ``edges``
@@ -28,7 +28,7 @@ def applied_follow_changes(action_log: DataFrame, app_user: DataFrame, follow_us
     """
     c = commands(action_log, "follow", "unfollow", columns=[
         "seq", "ts", F.col("actor_id").alias("follower_id"),
-        F.col("target_user_id").alias("streamer_id"), (F.col("kind") == "follow").alias("is_follow")])
+        F.col("target_user_id").alias("streamer_id"), (F.col("kind") == "follow").alias("is_follow")], copies=copies)
     c = c.where(F.col("streamer_id").isNotNull() & ~(F.col("is_follow") & F.col("ts").isNull()))
     users = known_ids(app_user)
     c = with_flag(c, "follower_id", users, "_f_ok")

@@ -17,10 +17,11 @@ def _pair(a: str, b: str):
     return (F.when(both, F.least(a, b)).alias("lo"), F.when(both, F.greatest(a, b)).alias("hi"))
 
 
-def friend_requests(action_log: DataFrame) -> DataFrame:
+def friend_requests(action_log: DataFrame, copies: bool = True) -> DataFrame:
     """Distinct friend-request commands: seq, sender_id, receiver_id."""
     return commands(action_log, "friend_request", columns=[
-        "seq", F.col("actor_id").alias("sender_id"), F.col("target_user_id").alias("receiver_id")])
+        "seq", F.col("actor_id").alias("sender_id"), F.col("target_user_id").alias("receiver_id")],
+        copies=copies)
 
 
 def existing_pairs(friend: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def _watch_intervals(log: DataFrame, users: DataFrame, media: DataFrame, dels: D
     command's seq, or before all for the stored value) until its next applied command, its
     deletion, or forever.
     """
-    cmds = commands(log, "watch", columns=["seq", "actor_id", F.col("media_id").alias("new_id")])
+    cmds = commands(log, "watch", columns=["seq", "actor_id", F.col("media_id").alias("new_id")], copies=False)
     cmds = cmds.join(users.select(F.col("id").alias("actor_id")), "actor_id")
     cmds = _alive(cmds, "actor_id", dels, "_a_ok")
     cmds = with_flag(cmds, "new_id", known_ids(media), "_m_known")
@@ -138,25 +138,25 @@ def replay(tables: dict[str, DataFrame], log: DataFrame, stage=None) -> Replay:
     keep = stage or (lambda df, name: df.checkpoint())
     users, media, fu, sub, friend, msgs = (tables[n] for n in (
         "app_user", "media", "follow_user", "subscribe", "friend", "chat_message"))
-    log = keep(commands(log, "watch", "follow", "unfollow", "end_live", "chat", "friend_request",
-                        "delete_user"), "commands")
+    log = keep(commands(log, "watch", "follow", "unfollow", "end_live", "chat", "friend_request", "delete_user", columns=[
+        "seq", "ts", "kind", "actor_id", "media_id", "target_user_id", "text", "publish"]), "commands")
     dels = keep(deletions(log, users), "deletions")
     mdels = keep(media_deletions(media, dels), "media_deletions")
     md = mdels.select(F.col("media_id").alias("_md"), F.col("deleted_at").alias("_mdat"))
 
     # Ends of broadcasts that still exist at the command.
-    ends = watching.valid_end_commands(log, media)
+    ends = watching.valid_end_commands(log, media, copies=False)
     ends = keep(ends.join(md, ends["media_id"] == md["_md"], "left")
                 .where(~F.coalesce(F.col("_mdat") < F.col("seq"), F.lit(False))).drop("_md", "_mdat"), "ends")
 
     # Follows, with both accounts checked as of the command.
-    applied_f = follows.applied_follow_changes(log, users, fu)
+    applied_f = follows.applied_follow_changes(log, users, fu, copies=False)
     applied_f = _alive(_alive(applied_f, "follower_id", dels, "_fa"), "streamer_id", dels, "_sa")
     eff_f = keep(follows.effective_follow_changes(
         applied_f.where(F.col("_fa") & F.col("_sa")).drop("_fa", "_sa")), "follow_changes")
-    followers = follows.update_followers_counter(eff_f, users)
-    edges, users = follows.apply_follows(fu, users, eff_f, followers)
-    edges, users = keep(edges, "follow_user"), keep(users, "app_user_followers")
+    followers = keep(follows.update_followers_counter(eff_f, users), "followers")
+    edges, followed = follows.apply_follows(fu, users, eff_f, followers)
+    edges = keep(edges, "follow_user")
 
     # Watching: each command's old value is where the previous interval left the account.
     cmds, intervals = _watch_intervals(log, users, media, dels, mdels)
@@ -168,35 +168,37 @@ def replay(tables: dict[str, DataFrame], log: DataFrame, stage=None) -> Replay:
         "watch_detached")
     prev = iv.select("actor_id", F.col("end").alias("seq"), F.col("value_at_end").alias("old_id"))
     moves = cmds.join(prev, ["actor_id", "seq"]).where(~F.col("old_id").eqNullSafe(F.col("new_id")))
-    net = watching.deltas(moves.select(F.lit("viewers").alias("counter"), "old_id", "new_id")) \
-        .groupBy("id").agg(F.sum("delta").alias("_net"))
-    detached = (iv.where(F.col("detached") & F.col("by_end")).groupBy(F.col("w").alias("id"))
-                .agg(F.count(F.lit(1)).alias("_det")))
-    last_end = latest_per_key(ends, ["media_id"], "seq", ["end", "published"])
-    le = last_end.select(F.col("media_id").alias("_le"), F.col("end").alias("_e"), F.col("published").alias("_p"))
-    new_media = (media.join(net, "id", "left").join(detached, "id", "left")
-                 .join(le, media["id"] == le["_le"], "left")
-                 .withColumn("viewers", F.col("viewers") + F.coalesce("_net", F.lit(0)) - F.coalesce("_det", F.lit(0)))
-                 .withColumn("end", F.when(F.col("_le").isNotNull(), F.col("_e")).otherwise(F.col("end")))
-                 .withColumn("published", F.when(F.col("_le").isNotNull(), F.col("_p")).otherwise(F.col("published")))
+    # Only what changes is stored; whole rows of both tables are joined with it once, when the snapshot is written.
+    delta = watching.deltas(moves.select(F.lit("viewers").alias("counter"), "old_id", "new_id")).select("id", "delta")
+    detached = iv.where(F.col("detached") & F.col("by_end")).select(F.col("w").alias("id"), F.lit(-1).alias("delta"))
+    last_end = latest_per_key(ends, ["media_id"], "seq", ["end", "published"]).select(
+        F.col("media_id").alias("id"), F.struct("end", "published").alias("_end"))
+    changed = keep(delta.unionByName(detached).groupBy("id").agg(F.sum("delta").alias("_net"))
+                   .join(last_end, "id", "full"), "media_changes")
+    new_media = (media.join(changed, "id", "left")
+                 .withColumn("viewers", F.col("viewers") + F.coalesce("_net", F.lit(0)))
+                 .withColumn("end", F.when(F.col("_end").isNotNull(), F.col("_end.end")).otherwise(F.col("end")))
+                 .withColumn("published", F.when(F.col("_end").isNotNull(), F.col("_end.published"))
+                             .otherwise(F.col("published")))
                  .select(*media.columns))
-    final = latest_per_key(iv, ["actor_id"], "start", ["value_at_end"])
-    fw = final.select(F.col("actor_id").alias("_u"), F.col("value_at_end").alias("_w"))
-    users = keep(users.join(fw, users["id"] == fw["_u"], "left")
-                 .withColumn("watching_id", F.when(F.col("_u").isNotNull(), F.col("_w"))
+    final = latest_per_key(iv, ["actor_id"], "start", ["value_at_end"]).select(
+        F.col("actor_id").alias("id"), F.struct("value_at_end").alias("_last"))
+    moved = keep(users.select("id", "watching_id").join(final, "id")
+                 .where(~F.col("watching_id").eqNullSafe(F.col("_last.value_at_end"))).select("id", "_last"), "users_moved")
+    new_users = (followed.join(moved, "id", "left")
+                 .withColumn("watching_id", F.when(F.col("_last").isNotNull(), F.col("_last.value_at_end"))
                              .otherwise(F.col("watching_id")))
-                 .select(*tables["app_user"].columns), "app_user_watching")
-    new_media = keep(new_media, "media_watching")
+                 .select(*users.columns))
 
     # Chat sees ends and follow changes before it; requests see accounts as of their seq.
-    chat_dec = keep(chat.post_message_in_order(chat.chat_attempts(log), ends, eff_f, media, fu, sub,
+    chat_dec = keep(chat.post_message_in_order(chat.chat_attempts(log, copies=False), ends, eff_f, media, fu, sub,
                                                tables["app_user"], msgs, deletions=dels, stage=keep),
                     "chat_decisions")
-    friend_dec = keep(friends.send_friend_request(friends.friend_requests(log), friend, tables["app_user"],
+    friend_dec = keep(friends.send_friend_request(friends.friend_requests(log, copies=False), friend, tables["app_user"],
                                                   deletions=dels, stage=keep), "friend_decisions")
     updated = dict(tables)
     updated.update({
-        "app_user": users, "media": new_media, "follow_user": edges,
+        "app_user": new_users, "media": new_media, "follow_user": edges,
         "friend": friend.unionByName(friends.created_requests(friend_dec)),
         "chat_message": msgs.unionByName(chat.new_messages(chat_dec)),
     })

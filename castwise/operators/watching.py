@@ -86,9 +86,9 @@ def apply_watching(app_user: DataFrame, media: DataFrame, applied: DataFrame,
     return users, new_media
 
 
-def valid_end_commands(action_log: DataFrame, media: DataFrame) -> DataFrame:
+def valid_end_commands(action_log: DataFrame, media: DataFrame, copies: bool = True) -> DataFrame:
     """End commands that apply: seq, media_id, end (ts to the second), published."""
-    cmds = (commands(action_log, "end_live", columns=["seq", "ts", "media_id", "publish"])
+    cmds = (commands(action_log, "end_live", columns=["seq", "ts", "media_id", "publish"], copies=copies)
             .where(F.col("ts").isNotNull() & F.col("publish").isNotNull()))
     cmds = cmds.join(media.select(F.col("id").alias("media_id")), "media_id")
     return cmds.select("seq", "media_id", trunc_seconds("ts").alias("end"),

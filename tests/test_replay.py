@@ -67,3 +67,12 @@ def test_replay_without_deletes_and_ends_equals_single_kind_jobs(spark, folder):
         in_order.select(*chat.DECISION_COLUMNS))
     assert rows(result.friend_decisions) == rows(
         friends.send_friend_request(friends.friend_requests(log), tables["friend"], users))
+
+
+def test_replay_stages_changes_not_whole_rows(spark):
+    staged = {}
+    empty = {t: spark.createDataFrame([], schema) for t, schema in TABLES.items()}
+    replay.replay({t: empty[t] for t in SNAPSHOT_TABLES}, empty["action_log"],
+                  lambda df, name: staged.setdefault(name, spark.createDataFrame([], df.schema)))
+    assert not [name for name, df in staged.items() if {"password", "title"} & set(df.columns)]
+    assert [name for name, df in staged.items() if "text" in df.columns] == ["commands", "chat_decisions"]
