@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from castwise.operators import changes
 from castwise.schema import PRIMARY_KEYS, SNAPSHOT_TABLES
 from castwise.session import new_run_dir
-from castwise.sources import load_tables, write_snapshot, write_table
+from castwise.sources import load_tables, table_path, write_snapshot
 
 
 def snapshot_changes(spark: SparkSession, old_folder: str, new_folder: str, names: list[str] | None = None) -> DataFrame:
@@ -19,6 +19,5 @@ def snapshot_changes(spark: SparkSession, old_folder: str, new_folder: str, name
     names = names or SNAPSHOT_TABLES
     old, new = load_tables(spark, old_folder, names), load_tables(spark, new_folder, names)
     run = new_run_dir(spark, "snapshot_changes")
-    found = {n: write_table(changes.table_changes(old[n], new[n], PRIMARY_KEYS[n]), f"{run}/_keys", n) for n in names}
-    write_snapshot(spark, {n: changes.changed_rows(old[n], new[n], found[n], PRIMARY_KEYS[n]) for n in names}, run)
-    return changes.change_report(found)
+    write_snapshot(spark, {n: changes.rows_to_load(old[n], new[n], PRIMARY_KEYS[n]) for n in names}, run)
+    return changes.change_report({n: spark.read.parquet(table_path(run, n)) for n in names})

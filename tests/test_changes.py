@@ -2,7 +2,7 @@
 
 import pytest
 
-from castwise.operators.changes import changed_rows, table_changes
+from castwise.operators.changes import changed_rows, rows_to_load, table_changes
 from castwise.plans.changes import snapshot_changes
 from castwise.sources import read_table, write_snapshot
 from tests.helpers import rows
@@ -37,6 +37,13 @@ def test_swapping_the_tables_swaps_inserts_and_deletes(tables):
     assert table_changes(tables[0], tables[0].repartition(3), ["a", "b"]).count() == 0
 
 
+def test_one_pass_finds_the_same_rows(tables):
+    found = rows_to_load(*tables, ["a", "b"])
+    # Both tables go through one shuffle together.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert rows(found) == rows(changed_rows(*tables, table_changes(*tables, ["a", "b"]), ["a", "b"]))
+
+
 def test_snapshot_folders(spark, folder, tmp_path):
     names = ["category", "follow_user"]
     assert snapshot_changes(spark, folder, folder, names).count() == 0
