@@ -13,7 +13,7 @@ which every title holds; their output is every title anyway.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,24 +48,17 @@ def _slot(gram: str) -> Column:
 
 
 def title_index(titles: DataFrame, sizes: set[int], grams: DataFrame) -> DataFrame:
-    """Distinct (id, gram) for the n-grams of each lower-cased title, n in ``sizes``, plus the empty gram when 0 is
+    """(id, gram) for the distinct n-grams of each lower-cased title, n in ``sizes``, plus the empty gram when 0 is
     among them. N-grams that share no hash value with ``grams`` are left out.
 
-    Positions are exploded and cut with ``substring``, plain expressions that stay inside
-    generated code; the grams of a title are made distinct by a hash aggregate.
+    The lookahead matches at every position without using up characters, so one run over a title cuts all its
+    n-grams, however long it is. They are made distinct inside their row, before anything is shuffled.
     """
-    parts = []
-    for n in sorted(sizes):
-        if n == 0:
-            parts.append(titles.select("id", F.lit("").alias("gram")))
-            continue
-        t = titles.where(F.char_length("lt") >= n)
-        pos = F.explode(F.sequence(F.lit(1), F.char_length("lt") - (n - 1))).alias("i")
-        parts.append(t.select("id", "lt", pos).select(
-            "id", F.substring(F.col("lt"), F.col("i"), F.lit(n)).alias("gram")))
+    parts = [F.regexp_extract_all("lt", F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)) if n else F.array(F.lit(""))
+             for n in sorted(sizes)]
+    found = titles.select("id", F.explode(F.array_distinct(F.concat(*parts))).alias("gram"))
     wanted = F.broadcast(grams.select(_slot("gram")).distinct())
-    found = reduce(lambda a, b: a.unionByName(b), parts).select("id", "gram", _slot("gram"))
-    return found.join(wanted, "slot", "left_semi").select("id", "gram").distinct()
+    return found.select("id", "gram", _slot("gram")).join(wanted, "slot", "left_semi").select("id", "gram")
 
 
 def _word_runs(words: DataFrame) -> DataFrame:
@@ -85,13 +78,26 @@ def _word_grams(w: DataFrame) -> DataFrame:
 
 
 def _word_keys(word_grams: DataFrame, gram_counts: DataFrame) -> DataFrame:
-    """Per word: the rarest of its n-grams."""
+    """Per word: the rarest of its n-grams. One that was not counted comes first."""
     counted = word_grams.join(gram_counts, "gram", "left").fillna(0, ["cnt"])
     return counted.groupBy("word").agg(F.min_by("gram", F.struct("cnt", "gram")).alias("gram"))
 
 
-def search_media(action_log: DataFrame, media: DataFrame, attach_media: DataFrame) -> DataFrame:
-    """Per searched word: the eligible media whose title contains it or that carry it as a tag."""
+def _title_matches() -> Column:
+    """Whether the lower-cased title ``lt`` contains ``word`` as a pattern. Most words have neither wildcards nor
+    escapes; for them a plain search does, which compiles no pattern for each row."""
+    word = fold("word")
+    pattern = F.concat(F.lit("%"), like_pattern(word), F.lit("%"))
+    return F.when(F.col("word").rlike(r"[\\%_]"), F.like(F.col("lt"), pattern)).otherwise(F.contains(F.col("lt"), word))
+
+
+def search_media(action_log: DataFrame, media: DataFrame, attach_media: DataFrame,
+                 stage: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
+    """Per searched word: the eligible media whose title contains it or that carry it as a tag.
+
+    ``stage(df, name)``, when given, stores the n-gram chosen for each word. Spark then knows how small that table is
+    and broadcasts it where it can, rather than the many n-grams of the titles.
+    """
     words = search_words(action_log)
     shown = eligible_media(media).select("id", "title")
     titles = shown.where(F.col("title").isNotNull()).select("id", fold("title").alias("lt"))
@@ -99,12 +105,14 @@ def search_media(action_log: DataFrame, media: DataFrame, attach_media: DataFram
     # The gram sizes the words need: at most four values, so collecting them is bounded.
     sizes = {r[0] for r in runs.select("klen").distinct().collect()} or {GRAM}
     grams = _word_grams(runs)
-    index = title_index(titles, sizes, grams)
-    gram_counts = index.groupBy("gram").agg(F.count(F.lit(1)).alias("cnt"))
+    # A run shorter than GRAM is its own only n-gram, so only n-grams of full size need counting.
+    full = grams.where(F.char_length("gram") == GRAM)
+    gram_counts = title_index(titles, {GRAM}, full).groupBy("gram").agg(F.count(F.lit(1)).alias("cnt"))
     keys = _word_keys(grams, gram_counts)
-    candidates = keys.join(index, "gram").select("word", "id").join(titles, "id")
-    pattern = F.concat(F.lit("%"), like_pattern(fold("word")), F.lit("%"))
-    by_title = candidates.where(F.like(F.col("lt"), pattern)).select("word", "id")
+    if stage is not None:
+        keys = stage(keys, "word_keys")
+    candidates = title_index(titles, sizes, grams).join(keys, "gram").select("word", "id").join(titles, "id")
+    by_title = candidates.where(_title_matches()).select("word", "id")
 
     tags = attach_media.select(fold("tag_name").alias("lw"), F.col("media_id").alias("id")).distinct()
     by_tag = (words.select("word", fold("word").alias("lw")).join(tags, "lw")
@@ -114,11 +122,13 @@ def search_media(action_log: DataFrame, media: DataFrame, attach_media: DataFram
     return hits.join(shown, "id").select("word", "id", "title")
 
 
-def search_hit_counts(action_log: DataFrame, media: DataFrame, attach_media: DataFrame) -> DataFrame:
-    """Per searched word: how often it was searched (distinct seq) and how many media it finds."""
+def search_hit_counts(action_log: DataFrame, media: DataFrame, attach_media: DataFrame,
+                      stage: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
+    """Per searched word: how often it was searched (distinct seq) and how many media it finds. ``stage`` is that of
+    ``search_media``."""
     searches = (action_log.where((F.col("kind") == "search") & F.col("text").isNotNull())
                 .groupBy(F.col("text").alias("word")).agg(F.countDistinct("seq").alias("searches")))
-    hits = search_media(action_log, media, attach_media).groupBy("word").agg(
+    hits = search_media(action_log, media, attach_media, stage).groupBy("word").agg(
         F.count(F.lit(1)).alias("hits"))
     return (searches.join(hits, "word", "left")
             .select("word", "searches", F.coalesce("hits", F.lit(0)).cast("long").alias("hits")))

@@ -59,8 +59,12 @@ def streamer_audience(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_media(spark: SparkSession, folder: str) -> DataFrame:
-    return search.search_media(*_tables(spark, folder, "action_log", "media", "attach_media"))
+    run = new_run_dir(spark, "search_media")
+    return search.search_media(*_tables(spark, folder, "action_log", "media", "attach_media"),
+                               stage=lambda df, name: write_table(df, run, name))
 
 
 def search_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return search.search_hit_counts(*_tables(spark, folder, "action_log", "media", "attach_media"))
+    run = new_run_dir(spark, "search_hit_counts")
+    return search.search_hit_counts(*_tables(spark, folder, "action_log", "media", "attach_media"),
+                                    stage=lambda df, name: write_table(df, run, name))

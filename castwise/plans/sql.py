@@ -18,17 +18,20 @@ from pyspark.sql import functions as F
 
 from castwise.operators import reads, search
 from castwise.schema import TABLES
-from castwise.sources import load_tables
+from castwise.session import new_run_dir
+from castwise.sources import load_tables, write_table
 
+# Each takes the tables and a function that stores a part of the query.
 QUERY_VIEWS = {
-    "category_viewers": lambda t: reads.category_viewers(t["media"], t["category"]),
-    "accepted_friends": lambda t: reads.accepted_friends(t["friend"]),
-    "search_friends_watching": lambda t: reads.search_friends_watching(
+    "category_viewers": lambda t, stage: reads.category_viewers(t["media"], t["category"]),
+    "accepted_friends": lambda t, stage: reads.accepted_friends(t["friend"]),
+    "search_friends_watching": lambda t, stage: reads.search_friends_watching(
         t["friend"], t["app_user"], t["media"], t["category"]),
-    "search_media": lambda t: search.search_media(t["action_log"], t["media"], t["attach_media"]),
-    "search_top_followed_live": lambda t: reads.search_top_followed_live(
+    "search_media": lambda t, stage: search.search_media(
+        t["action_log"], t["media"], t["attach_media"], stage),
+    "search_top_followed_live": lambda t, stage: reads.search_top_followed_live(
         t["follow_user"], t["media"], t["app_user"]),
-    "search_top_live_by_category": lambda t: reads.search_top_live_by_category(t["media"], t["category"]),
+    "search_top_live_by_category": lambda t, stage: reads.search_top_live_by_category(t["media"], t["category"]),
 }
 
 # Table functions of the one-id forms. Bodies read the views registered above.
@@ -65,8 +68,9 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[st
     """Register tables, query views and table functions; return the view names."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
+    run = new_run_dir(spark, "sql_views")
     for name, build in QUERY_VIEWS.items():
-        build(tables).createOrReplaceTempView(name)
+        build(tables, lambda df, part: write_table(df, run, part)).createOrReplaceTempView(name)
     for name, body in FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{body}")
     return list(tables) + list(QUERY_VIEWS)

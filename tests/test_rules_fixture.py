@@ -104,3 +104,29 @@ def test_search_patterns_match_brute_force(spark):
     want = {(w, i + 1) for w in words for i, t in enumerate(titles) if _brute_like(w, t)}
     want |= {("zz", 2)}
     assert got == want
+
+
+def test_titles_are_cut_into_distinct_ngrams_without_a_shuffle_of_titles(spark):
+    titles = spark.createDataFrame([(1, "abcabcabc"), (2, "a\n😀b"), (3, "ab")], "id long, lt string")
+    grams = spark.createDataFrame([("abc",), ("a\n😀",), ("\n😀b",), ("ab",), ("",)], "gram string")
+    index = search.title_index(titles, {0, 2, 3}, grams)
+    assert sorted(tuple(r) for r in index.collect()) == [
+        (1, ""), (1, "ab"), (1, "abc"), (2, ""), (2, "\n😀b"), (2, "a\n😀"), (3, ""), (3, "ab")]
+    assert "hashpartitioning(id" not in index._jdf.queryExecution().executedPlan().toString()
+
+
+def test_search_stores_one_ngram_per_word(spark):
+    media = _df(spark, "media", [
+        (i, f"f{i}", t, T0, None, False, 0, 0, None, None, 1, 1) for i, t in enumerate(["game on", "gamma", "some 😀 day"])])
+    log = _df(spark, "action_log", [
+        (i, T0, T0, "search", 1, None, None, w, None) for i, w in enumerate(["game", "AM", "😀", "_", "%e 😀"])])
+    stored = {}
+
+    def stage(df, name):
+        stored[name] = {r["word"]: r["gram"] for r in df.collect()}
+        return df
+
+    found = search.search_media(log, media, _df(spark, "attach_media", []), stage)
+    assert {(r["word"], r["id"]) for r in found.collect()} == {
+        ("game", 0), ("AM", 0), ("AM", 1), ("😀", 2), ("_", 0), ("_", 1), ("_", 2), ("%e 😀", 2)}
+    assert stored == {"word_keys": {"game": "ame", "AM": "am", "😀": "😀", "_": "", "%e 😀": "e 😀"}}
